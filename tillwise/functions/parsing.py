@@ -27,6 +27,23 @@ DATE_FORMATS = [
 ]
 
 
+def decimal_sql(v: str, dtype: str, strip_commas: bool = False) -> str:
+    """SQL: decimal text (optionally with thousands commas) to ``dtype``; NULL if malformed."""
+    x = f"replace({v}, ',', '')" if strip_commas else v
+    return f"CASE WHEN {x} RLIKE r'{DECIMAL_SHAPE}' THEN try_cast({x} AS {dtype}) END"
+
+
+def int_sql(v: str) -> str:
+    """SQL: integer text to ``int``; NULL if malformed or out of range."""
+    return f"CASE WHEN {v} RLIKE r'{INTEGER_SHAPE}' THEN try_cast({v} AS int) END"
+
+
+def date_sql(v: str, formats: list[tuple[str, str]] | None = None) -> str:
+    """SQL: text to a date, trying each (shape, pattern) in order."""
+    tries = [f"CASE WHEN {v} RLIKE r'{shape}' THEN try_to_date({v}, '{fmt}') END" for shape, fmt in (formats or DATE_FORMATS)]
+    return f"coalesce({', '.join(tries)})"
+
+
 def parse_decimal(c: str | Column, dtype: str, strip_commas: bool = False) -> Column:
     """Decimal text (optionally with thousands commas) to ``dtype``; NULL if malformed."""
     v = col(c)

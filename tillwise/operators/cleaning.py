@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import MONEY, RATE, blank_to_null, count_if, pct, rnd, strip
-from ..functions.parsing import DATE_FORMATS, parse_date, parse_decimal, parse_int
+from ..functions.exprs import MONEY, RATE, count_if, pct, rnd, strip
+from ..functions.parsing import DATE_FORMATS, date_sql, decimal_sql, int_sql
 from ..functions.ranking import row_number_global
 from ..sources.raw import ORDER_BUSINESS_COLUMNS
 
@@ -60,47 +60,58 @@ def _t(c: str) -> Column:
 
 
 def parse_order_lines(staged: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Add trimmed text (``_t_*``, empty as NULL) and typed values (``_p_*``)."""
+    """Add trimmed text (``_t_*``, empty as NULL) and typed values (``_p_*``).
+
+    Expressions are written as SQL text so a wide projection costs one call to
+    the JVM rather than one per column function.
+    """
     fmts = date_formats or DATE_FORMATS
-    trimmed = staged.select("*", *[blank_to_null(c).alias(f"_t_{c}") for c in ORDER_BUSINESS_COLUMNS])
-    return trimmed.select(
+    trimmed = staged.selectExpr("*", *[f"nullif(trim(`{c}`), '') AS `_t_{c}`" for c in ORDER_BUSINESS_COLUMNS])
+    return trimmed.selectExpr(
         "*",
-        parse_date(_t("order_date"), fmts).alias("_p_order_date"),
-        parse_date(_t("ship_date"), fmts).alias("_p_ship_date"),
-        parse_decimal(_t("sales"), MONEY, strip_commas=True).alias("_p_sales"),
-        parse_decimal(_t("profit"), MONEY, strip_commas=True).alias("_p_profit"),
-        parse_int(_t("quantity")).alias("_p_quantity"),
-        parse_decimal(_t("discount"), RATE).alias("_p_discount"),
+        f"{date_sql('_t_order_date', fmts)} AS _p_order_date",
+        f"{date_sql('_t_ship_date', fmts)} AS _p_ship_date",
+        f"{decimal_sql('_t_sales', MONEY, strip_commas=True)} AS _p_sales",
+        f"{decimal_sql('_t_profit', MONEY, strip_commas=True)} AS _p_profit",
+        f"{int_sql('_t_quantity')} AS _p_quantity",
+        f"{decimal_sql('_t_discount', RATE)} AS _p_discount",
     )
 
 
-def reject_reason() -> Column:
+# Measures whose non-empty text must parse; anything else is ``unparseable_value``.
+PARSED_MEASURES = ["order_date", "ship_date", "sales", "profit", "quantity", "discount"]
+
+
+def reject_reason_sql() -> str:
     """First matching reject rule over parsed columns; NULL for a clean line.
 
     A NULL measure breaks no rule; non-empty text that does not parse is
     ``unparseable_value``.
     """
-    measures = ["order_date", "ship_date", "sales", "profit", "quantity", "discount"]
-    unparseable = F.lit(False)
-    for m in measures:
-        unparseable = unparseable | (_t(m).isNotNull() & F.col(f"_p_{m}").isNull())
-    sales, qty, disc = F.col("_p_sales"), F.col("_p_quantity"), F.col("_p_discount")
+    unparseable = " OR ".join(f"(_t_{m} IS NOT NULL AND _p_{m} IS NULL)" for m in PARSED_MEASURES)
     return (
-        F.when(_t("order_id").isNull(), "missing_order_id")
-        .when(_t("customer_id").isNull(), "missing_customer_id")
-        .when(_t("product_id").isNull(), "missing_product_id")
-        .when(_t("order_date").isNull(), "missing_order_date")
-        .when(unparseable, "unparseable_value")
-        .when((sales == 0) & (qty >= 1), "zero_sales_with_quantity")
-        .when(sales < 0, "negative_sales")
-        .when(qty <= 0, "non_positive_quantity")
-        .when((disc < 0) | (disc > 1), "discount_out_of_range")
+        "CASE WHEN _t_order_id IS NULL THEN 'missing_order_id'"
+        " WHEN _t_customer_id IS NULL THEN 'missing_customer_id'"
+        " WHEN _t_product_id IS NULL THEN 'missing_product_id'"
+        " WHEN _t_order_date IS NULL THEN 'missing_order_date'"
+        f" WHEN {unparseable} THEN 'unparseable_value'"
+        " WHEN _p_sales = 0 AND _p_quantity >= 1 THEN 'zero_sales_with_quantity'"
+        " WHEN _p_sales < 0 THEN 'negative_sales'"
+        " WHEN _p_quantity <= 0 THEN 'non_positive_quantity'"
+        " WHEN _p_discount < 0 OR _p_discount > 1 THEN 'discount_out_of_range'"
+        " END"
     )
 
 
+def reject_reason() -> Column:
+    """The reject rule chain as a column (see ``reject_reason_sql``)."""
+    return F.expr(reject_reason_sql())
+
+
 def classify_order_lines(raw: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
     """Staged, parsed lines with ``reject_reason`` (NULL when clean)."""
-    return parse_order_lines(stage_order_lines(raw), date_formats).withColumn("reject_reason", reject_reason())
+    parsed = parse_order_lines(stage_order_lines(raw), date_formats)
+    return parsed.selectExpr("*", f"{reject_reason_sql()} AS reject_reason")
 
 
 def rejected_lines(classified: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -111,46 +122,43 @@ def rejected_lines(classified: DataFrame, run_ts: dt.datetime | None = None) ->
     )
 
 
-def clean_columns() -> list[Column]:
-    """Typed, normalised and flagged columns of an accepted line."""
-    od, sd = F.col("_p_order_date"), F.col("_p_ship_date")
-    invalid = F.when(od.isNotNull() & sd.isNotNull(), sd < od)
-    sales, disc, profit = F.col("_p_sales"), F.col("_p_discount"), F.col("_p_profit")
-    gross = F.when(disc != 1, F.round(sales / (F.lit(1) - disc), 4)).cast(MONEY)
-    pc = _t("postal_code")
+def clean_columns_sql() -> list[str]:
+    """Typed, normalised and flagged columns of an accepted line, as SQL."""
+    invalid = "CASE WHEN _p_order_date IS NOT NULL AND _p_ship_date IS NOT NULL THEN _p_ship_date < _p_order_date END"
+    gross = f"CAST(CASE WHEN _p_discount != 1 THEN round(_p_sales / (1 - _p_discount), 4) END AS {MONEY})"
     return [
-        _t("row_id").alias("src_row_id"),
-        _t("order_id").alias("order_id"),
-        od.alias("order_date"),
-        F.when(invalid, F.lit(None).cast("date")).otherwise(sd).alias("ship_date"),
-        invalid.alias("ship_date_invalid"),
-        _t("ship_mode").alias("ship_mode"),
-        _t("customer_id").alias("customer_id"),
-        _t("customer_name").alias("customer_name"),
-        _t("segment").alias("segment"),
-        _t("country_region").alias("country"),
-        _t("city").alias("city"),
-        _t("state").alias("state"),
-        F.when(pc.isNull(), F.lit("UNKNOWN")).otherwise(F.lpad(pc, 5, "0")).alias("postal_code"),
-        F.initcap(_t("region")).alias("region"),
-        _t("product_id").alias("product_id"),
-        _t("category").alias("category"),
-        _t("sub_category").alias("sub_category"),
-        _t("product_name").alias("product_name"),
-        sales.alias("sales"),
-        F.col("_p_quantity").alias("quantity"),
-        disc.alias("discount"),
-        profit.alias("profit"),
-        gross.alias("gross_list_value"),
-        (gross - sales).cast(MONEY).alias("discount_value"),
-        (profit < 0).alias("is_loss_making"),
+        "_t_row_id AS src_row_id",
+        "_t_order_id AS order_id",
+        "_p_order_date AS order_date",
+        f"CASE WHEN {invalid} THEN CAST(NULL AS date) ELSE _p_ship_date END AS ship_date",
+        f"{invalid} AS ship_date_invalid",
+        "_t_ship_mode AS ship_mode",
+        "_t_customer_id AS customer_id",
+        "_t_customer_name AS customer_name",
+        "_t_segment AS segment",
+        "_t_country_region AS country",
+        "_t_city AS city",
+        "_t_state AS state",
+        "CASE WHEN _t_postal_code IS NULL THEN 'UNKNOWN' ELSE lpad(_t_postal_code, 5, '0') END AS postal_code",
+        "initcap(_t_region) AS region",
+        "_t_product_id AS product_id",
+        "_t_category AS category",
+        "_t_sub_category AS sub_category",
+        "_t_product_name AS product_name",
+        "_p_sales AS sales",
+        "_p_quantity AS quantity",
+        "_p_discount AS discount",
+        "_p_profit AS profit",
+        f"{gross} AS gross_list_value",
+        f"CAST({gross} - _p_sales AS {MONEY}) AS discount_value",
+        "_p_profit < 0 AS is_loss_making",
     ]
 
 
 def clean_lines(classified: DataFrame, keep_load_columns: bool = False) -> DataFrame:
     """Accepted lines without a line key (analyses need none)."""
-    extra = [F.col("source_file"), F.col("loaded_at")] if keep_load_columns else []
-    return classified.where(F.col("reject_reason").isNull()).select(*clean_columns(), *extra)
+    extra = ["source_file", "loaded_at"] if keep_load_columns else []
+    return classified.where(F.col("reject_reason").isNull()).selectExpr(*clean_columns_sql(), *extra)
 
 
 def line_key_order() -> list[Column]:

@@ -51,3 +51,41 @@ def model_from_raw(
 def load_model(spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> StarModel:
     """Read the raw extracts in ``data_dir`` and return their analysis model."""
     return model_from_raw(spark, RawTables.load(spark, data_dir), start, end)
+
+
+def model_from_tables(spark: SparkSession, built, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> StarModel:
+    """The analysis model over stored (keyed) tables: the line fact joined to the
+    dimensions it needs, each joined on its surrogate key."""
+    from pyspark.sql import functions as F
+
+    from ..functions.joins import maybe_broadcast
+    from ..operators.model import GEOGRAPHY_COLUMNS, PRODUCT_ATTRS
+
+    products = built.dim_product.select("product_key", "product_id", *PRODUCT_ATTRS)
+    geography = built.dim_geography.select("geography_key", *GEOGRAPHY_COLUMNS)
+    customers = built.dim_customer.select("customer_key", "customer_id")
+    product_rows = products.count()
+    geo_rows = geography.count()
+    customer_rows = customers.count()
+    f = built.fact_order_line
+    lines = (
+        f.join(maybe_broadcast(products, product_rows), "product_key")
+        .join(maybe_broadcast(geography, geo_rows), "geography_key")
+        .join(maybe_broadcast(customers, customer_rows), "customer_key")
+        .withColumnRenamed("date_key", "order_date")
+    )
+    od = F.col("order_date")
+    lines = lines.withColumns({
+        "month_no": F.month(od), "year_month": F.date_format(od, "yyyy-MM"),
+        "in_calendar": od.between(F.lit(start), F.lit(end)),
+    })
+    geo = built.dim_geography.select("geography_key", "region")
+    rets = built.fact_return.join(maybe_broadcast(geo, geo_rows), "geography_key", "left").join(
+        maybe_broadcast(customers, customer_rows), "customer_key", "left"
+    ).select("order_id", "return_status", "date_key", "customer_id", "region", "order_lines", "order_quantity",
+             "order_sales", "order_profit")
+    return StarModel(
+        lines=lines, returns=rets, calendar=built.dim_date, targets=built.fact_target,
+        customers=built.dim_customer.drop("customer_key"), products=built.dim_product.drop("product_key"),
+        start=start, end=end, product_bound=product_rows,
+    )

@@ -8,8 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import customers, discounts, measures, products, regions, returns, sales, targets, whatif
-from .analysis import load_model
+from ..operators import (
+    cleaning, customers, discounts, measures, products, profiling, regions, returns, sales, targets, validation, whatif,
+)
+from ..operators import model as mdl
+from ..operators.model import FACT_LINE_COLUMNS
+from ..session import checkpoint_dir
+from ..sources.raw import RawTables
+from .analysis import load_model, model_from_raw
+from .build import BuiltModel, build_tables
+from .build import build_star_schema as build_star_schema_tables
 
 # Sales performance
 
@@ -381,3 +389,208 @@ def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     names = measures.BASE + measures.RATIOS + ["Repeat Customers", "Repeat Rate %", "Revenue LY", "Revenue YoY %",
                                                "% of Total Revenue", "Margin % vs Company"]
     return measures.evaluate(m, names, ["category", "sub_category"], {"year": [m.end.year]}, subtotals=True)
+
+
+# Cleaning, quarantine and the keyed model
+
+
+def _raw(spark: SparkSession, data_dir: str) -> RawTables:
+    return RawTables.load(spark, data_dir)
+
+
+def _built(spark: SparkSession, data_dir: str) -> BuiltModel:
+    return build_tables(spark, _raw(spark, data_dir))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, write (overwrite) and check the star schema under the session's checkpoint
+    folder; returns the stored line fact."""
+    out = f"{checkpoint_dir(spark)}/star_schema"
+    stored, _ = build_star_schema_tables(spark, _raw(spark, data_dir), out)
+    return stored.fact_order_line.select(*FACT_LINE_COLUMNS)
+
+
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _built(spark, data_dir).orders_clean
+
+
+def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _built(spark, data_dir).rejected
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return cleaning.reject_summary(b.rejected, b.classified)
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return cleaning.cleaning_audit(b.classified, cleaning.clean_lines(b.classified), b.returns_clean)
+
+
+def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_returns(_raw(spark, data_dir).returns)
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _built(spark, data_dir).dim_customer
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _built(spark, data_dir).dim_product
+
+
+def dim_product_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return mdl.dim_product_latest(b.orders_clean)
+
+
+def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _built(spark, data_dir).dim_geography
+
+
+def fact_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _built(spark, data_dir).fact_return
+
+
+def fact_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return mdl.fact_target(raw.targets, raw.crosswalk)
+
+
+def unmapped_region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return mdl.unmapped_region_spellings(raw.targets, raw.crosswalk)
+
+
+# Validation
+
+
+def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.key_check(_built(spark, data_dir))
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.foreign_key_check(_built(spark, data_dir))
+
+
+def calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return validation.calendar_check(b.dim_date, b.orders_clean)
+
+
+def reconcile_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.reconcile_model(_built(spark, data_dir))
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return validation.control_totals(b.fact_order_line, b.fact_return)
+
+
+def fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return validation.fanout_check(b.fact_order_line, b.returns_clean, b.fact_return)
+
+
+def gate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.gate_values(_built(spark, data_dir))
+
+
+def additivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _built(spark, data_dir)
+    return validation.additivity_check(b.fact_order_line, b.dim_geography, b.dim_product)
+
+
+# Profiling of the raw extracts
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return profiling.table_shape(r.order_lines, r.returns, r.targets)
+
+
+def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return profiling.grain_check(r.order_lines, r.returns, r.targets)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_keys(_raw(spark, data_dir).order_lines)
+
+
+def duplicate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_versions(_raw(spark, data_dir).order_lines)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_profile(_raw(spark, data_dir).order_lines)
+
+
+def text_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.text_hygiene(_raw(spark, data_dir).order_lines)
+
+
+def text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return profiling.text_variants(r.order_lines, r.targets)
+
+
+def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return profiling.pattern_violations(r.order_lines, r.targets)
+
+
+def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return profiling.invalid_values(r.order_lines, r.targets)
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.range_violations(_raw(spark, data_dir).order_lines)
+
+
+def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.date_range(_raw(spark, data_dir).order_lines)
+
+
+def date_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.date_order_violations(_raw(spark, data_dir).order_lines)
+
+
+def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.dependency_violations(_raw(spark, data_dir).order_lines)
+
+
+def orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return profiling.orphan_returns(r.returns, r.order_lines)
+
+
+def padded_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.padded_identifiers(_raw(spark, data_dir).order_lines)
+
+
+def placeholder_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.placeholder_values(_raw(spark, data_dir).order_lines)
+
+
+def defect_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.defect_sweep(_raw(spark, data_dir).order_lines)
+
+
+def target_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targets.target_file_audit(_raw(spark, data_dir).targets)
+
+
+def target_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _raw(spark, data_dir)
+    return targets.target_spellings(r.targets, r.crosswalk)
+
+
+# Report
+
+
+def role_filtered_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return measures.role_filtered_scorecard(model_from_raw(spark, raw), raw.user_regions)
