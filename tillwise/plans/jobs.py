@@ -15,7 +15,7 @@ from ..operators import model as mdl
 from ..operators.model import FACT_LINE_COLUMNS
 from ..session import checkpoint_dir
 from ..sources.raw import RawTables
-from .analysis import load_model, model_from_raw
+from .analysis import load_model, model_from_raw, model_from_tables
 from .build import BuiltModel, build_tables
 from .build import build_star_schema as build_star_schema_tables
 
@@ -594,3 +594,13 @@ def target_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_filtered_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return measures.role_filtered_scorecard(model_from_raw(spark, raw), raw.user_regions)
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the model, load it back with its declared types, and compute
+    the data behind every visual of the four report pages (see ``plans.report``)."""
+    from .report import refresh
+
+    out = f"{checkpoint_dir(spark)}/report_model"
+    stored, _ = build_star_schema_tables(spark, _raw(spark, data_dir), out)
+    return refresh(spark, model_from_tables(spark, stored), _raw(spark, data_dir).user_regions)
