@@ -109,9 +109,21 @@ def reject_reason() -> Column:
 
 
 def classify_order_lines(raw: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Staged, parsed lines with ``reject_reason`` (NULL when clean)."""
-    parsed = parse_order_lines(stage_order_lines(raw), date_formats)
-    return parsed.selectExpr("*", f"{reject_reason_sql()} AS reject_reason")
+    """Staged, parsed lines with ``reject_reason`` (NULL when clean).
+
+    The reason is a function of the business columns alone, so it is computed on
+    each raw row and carried through the staging aggregate; the clean/quarantine
+    split then filters an aggregate output, which keeps the split (and its parse
+    expressions) above the shuffle instead of being pushed below it and evaluated
+    twice.
+    """
+    reasoned = parse_order_lines(raw, date_formats).selectExpr(*RAW_COLUMNS, f"{reject_reason_sql()} AS reject_reason")
+    first = F.min(F.struct("loaded_at", "source_file")).alias("_first")
+    staged = reasoned.groupBy(*ORDER_BUSINESS_COLUMNS).agg(first, F.min("reject_reason").alias("reject_reason")).select(
+        *ORDER_BUSINESS_COLUMNS, F.col("_first.source_file").alias("source_file"),
+        F.col("_first.loaded_at").alias("loaded_at"), "reject_reason",
+    )
+    return parse_order_lines(staged, date_formats)
 
 
 def rejected_lines(classified: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -95,6 +95,26 @@ RATIOS = [
 # Every measure ``evaluate`` knows.
 MEASURES = BASE + RATIOS + RECOVERY + REPEAT + TIME + SHARES + TARGET
 
+# Base aggregates each derived measure is computed from.
+NEEDS = {
+    "Margin %": ["Profit", "Revenue"], "AOV": ["Revenue", "Orders"], "Avg Lines per Order": ["Order Lines", "Orders"],
+    "Revenue per Customer": ["Revenue", "Customers"], "Avg Order Profit": ["Profit", "Orders"],
+    "Orders per Customer": ["Orders", "Customers"], "Discount % (weighted)": ["Discount Value", "_glv_with_dv"],
+    "Discount % (unweighted)": ["_avg_discount"], "Return Rate %": ["Returned Orders", "Orders"],
+    "Net Revenue": ["Revenue", "Returned Revenue"], "Net Profit": ["Profit", "Returned Profit"],
+    "Net Margin %": ["Revenue", "Returned Revenue", "Profit", "Returned Profit"],
+    "% Revenue Deeply Discounted": ["Revenue at 30%+ Discount", "Revenue"],
+    **{m: ["Revenue", "Profit"] for m in TIME + SHARES},
+    **{m: ["Revenue"] for m in TARGET},
+}
+
+
+def _needed_base(measures: list[str]) -> list[str]:
+    need = [m for m in measures if m in BASE]
+    for m in measures:
+        need += NEEDS.get(m, [])
+    return list(dict.fromkeys(need)) or ["Order Lines"]
+
 
 def _filtered(lines: DataFrame, filters: dict[str, list] | None, drop: set[str] = frozenset()) -> DataFrame:
     for col_name, values in (filters or {}).items():
@@ -164,7 +184,7 @@ def evaluate(
     lines = _prepare(m)
     cur = _filtered(lines, filters)
     base = _base_aggs()
-    g = cur.groupBy(*by).agg(*[v.alias(k) for k, v in base.items()])
+    g = cur.groupBy(*by).agg(*[base[k].alias(k) for k in _needed_base(measures)])
     derived = _derived()
     g = g.select("*", *[v.alias(k) for k, v in derived.items() if k in measures])
     if any(x in measures for x in RECOVERY):

@@ -10,6 +10,7 @@ product ids bound the product dimension, raw return rows bound the returned ids.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ from ..operators.model import (
     DEFAULT_END, DEFAULT_START, StarModel, analysis_lines, analysis_returns, dim_customer, dim_date,
     dim_product, fact_target,
 )
+from ..session import checkpoint_dir
 from ..sources.raw import RawTables
 
 
@@ -27,12 +29,25 @@ def model_from_raw(
     raw: RawTables,
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
+    materialize: bool = True,
 ) -> StarModel:
-    """A lazily evaluated ``StarModel`` built from raw extracts."""
+    """A ``StarModel`` built from raw extracts.
+
+    With ``materialize`` the clean lines (staged, parsed and classified once) are
+    written as Parquet under the session's checkpoint folder and read back, so
+    every analysis on the model scans a columnar table with pruning instead of
+    repeating the staging shuffle, and its lineage starts at that table.
+    """
     classified = classify_order_lines(raw.order_lines)
     clean = clean_lines(classified)
+    if materialize:
+        path = f"{checkpoint_dir(spark)}/clean-lines-{uuid.uuid4().hex}"
+        clean.write.parquet(path)
+        clean = spark.read.parquet(path)
+        product_bound = dim_product(clean, keyed=False).count()
+    else:
+        product_bound = distinct_bound(raw.order_lines, "product_id")
     returns_clean = clean_returns(raw.returns)
-    product_bound = distinct_bound(raw.order_lines, "product_id")
     returns_bound = raw.returns.count()
     lines = analysis_lines(clean, returns_clean, start, end, product_bound, returns_bound)
     return StarModel(
