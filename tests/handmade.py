@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tillwise.operators.model import (
     StarModel, analysis_lines, analysis_returns, dim_customer, dim_date, dim_product,
 )
@@ -54,5 +52,3 @@ def one(df) -> dict:
     assert len(rows) == 1
     return {k: (float(v) if isinstance(v, Decimal) else v) for k, v in rows[0].asDict().items()}
 
-
-__all__ = ["line", "model", "one", "F"]

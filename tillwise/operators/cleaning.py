@@ -55,10 +55,6 @@ def stage_order_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _t(c: str) -> Column:
-    return F.col(f"_t_{c}")
-
-
 def parse_order_lines(staged: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add trimmed text (``_t_*``, empty as NULL) and typed values (``_p_*``).
 

@@ -13,7 +13,6 @@ Ratios are fractions (not percentages) and NULL on a zero denominator.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
