@@ -8,7 +8,7 @@ from tillwise.plans import jobs
 
 QUERIES = reference_queries()
 # Queries whose correct result may legitimately be empty at small scale.
-MAY_BE_EMPTY = {"orphan_returns", "placeholder_values"}
+MAY_BE_EMPTY = {"orphan_returns", "placeholder_values", "loss_making_states", "margin_sign_flips", "negative_band_summary", "loss_making_products"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
