@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, simhash, toxicity
+from . import bpe, decontaminate, quality, secrets, shards, simhash, token_shards, topk, toxicity, url_filter
 from .common import read_table
 
 
@@ -23,3 +23,42 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again; return counts and digests."""
     return bpe.token_digests(read_table(spark, data_dir, "documents"), bpe.Tokenizer(spark))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the words of every document that repeat ten consecutive words of a benchmark item."""
+    return decontaminate.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials and keys in every document."""
+    return secrets.find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality from its text and from the source and language section
+    that it comes from."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = quality.fit_classifier(docs, read_table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, classifier, host="source", path="lang")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in one of sixteen shards along a Hilbert curve over its metadata."""
+    return shards.document_shards(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url")).drop("url")
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as fixed-size token records in a keyed random training order."""
+    return token_shards.training_order(read_table(spark, data_dir, "documents"), bpe.Tokenizer(spark))
