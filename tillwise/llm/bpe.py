@@ -18,11 +18,13 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_SPLIT = rf" ?[{LATIN}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\t-\r {LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 
-MEMO_ENTRIES = 1_000_000  # pieces whose ids a Python worker remembers before it starts afresh
+MEMO_ENTRIES = 300_000  # pieces in each of the two generations that a Python worker remembers
 NEVER = 1 << 60
 
 
@@ -56,6 +58,7 @@ class PrefixEncoder(dict):
 
     def __init__(self, tokenizer_json: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = json.loads(tokenizer_json)
         vocab, token_bytes = spec["model"]["vocab"], _token_bytes(spec)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -130,9 +133,12 @@ class PrefixEncoder(dict):
         return self.any_pieces(text) if self.beyond_latin(text) else self.latin_pieces(text)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode_piece(piece)
-        ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= MEMO_ENTRIES:
+        ids = self.older.get(piece)
+        if ids is None:
+            found = self.encode_piece(piece)
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= MEMO_ENTRIES:  # pieces in use move on from the older generation, the rest go
+            self.older = dict(self)
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
@@ -164,6 +170,16 @@ def decode_ids(ids: bytes, token_bytes: dict[int, bytes]) -> str:
     return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+class Encoding:
+    """Called in a Python worker, gives the function from a text to its ids."""
+
+    def __init__(self, spec: Broadcast):
+        self.spec = spec
+
+    def __call__(self) -> Callable[[str], bytes]:
+        return _encoder(self.spec.value).encode
+
+
 class Tokenizer:
     """BPE encoding and decoding of columns with one tokenizer file.
 
@@ -176,9 +192,11 @@ class Tokenizer:
         with open(path, "rb") as f:
             spec = spark.sparkContext.broadcast(f.read())
 
+        self.encoder = Encoding(spec)
+
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            run = _encoder(spec.value).encode
+            run = Encoding(spec)()
             return pa.array([run(t.as_py() or "") for t in texts], pa.binary())
 
         @F.arrow_udf("string")

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from .bpe import Tokenizer
 from .common import materialise
@@ -57,18 +57,24 @@ def cut_sequences(ids: np.ndarray, length: int, end: int = END_TOKEN) -> list[by
 
 
 def numbered_sequences(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """All sequences with a ``number`` without gaps from 0: ``doc_id``, ``part`` (its place in
-    the document), ``n_tokens`` and ``ids``.
+    """Encode all documents and cut them into sequences with a ``number`` without gaps from 0:
+    ``doc_id``, ``part`` (its place in the document), ``n_tokens`` and ``ids``.
 
     Numbers follow the written table's partitions, whose sizes are all that is summed up.
     """
 
-    @F.arrow_udf(ArrayType(BinaryType()))
-    def cut(ids: pa.Array) -> pa.Array:
-        return pa.array([cut_sequences(np.frombuffer(i.as_py(), "<u4"), length) for i in ids], pa.list_(pa.binary()))
+    encoder = tokenizer.encoder
 
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("all"))
-    cuts = encoded.select("doc_id", (F.length("all") / 4 + 1).cast("long").alias("n"), F.posexplode(cut("all")).alias("part", "ids"))
+    @F.arrow_udf(StructType([StructField("n", LongType()), StructField("ids", ArrayType(BinaryType()))]))
+    def cut(texts: pa.Array) -> pa.Array:
+        encode, sizes, records = encoder(), [], []
+        for text in texts:
+            ids = np.frombuffer(encode(text.as_py() or ""), "<u4")
+            sizes.append(len(ids) + 1)
+            records.append(cut_sequences(ids, length))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(records, pa.list_(pa.binary()))], ["n", "ids"])
+
+    cuts = docs.select("doc_id", cut("text").alias("all")).select("doc_id", "all.n", F.posexplode("all.ids").alias("part", "ids"))
     written = materialise(
         cuts.select("doc_id", "part", F.least(F.lit(length), F.col("n") - F.col("part") * length).cast("int").alias("n_tokens"), "ids")
         .withColumn("row", F.monotonically_increasing_id()),
