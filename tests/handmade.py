@@ -36,14 +36,14 @@ def model(spark, rows, returned_ids=(), start=dt.date(2021, 1, 1), end=dt.date(2
     clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
     raw_returns = spark.createDataFrame([("Yes", i) for i in returned_ids], "return_status string, order_id string")
     returns = clean_returns(raw_returns)
-    lines = analysis_lines(clean, returns, start, end, 1000, 1000)
+    lines = analysis_lines(clean, returns, start, end)
     empty_targets = spark.createDataFrame([], RAW_TARGETS_SCHEMA)
     from tillwise.operators.model import fact_target
     return StarModel(
         lines=lines, returns=analysis_returns(lines, returns), calendar=dim_date(spark, start, end),
         targets=fact_target(empty_targets, spark.createDataFrame([], REGION_CROSSWALK_SCHEMA)),
         customers=dim_customer(clean, keyed=False), products=dim_product(clean, keyed=False),
-        start=start, end=end, product_bound=1000,
+        start=start, end=end,
     )
 
 

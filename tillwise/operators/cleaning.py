@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import MONEY, RATE, count_if, pct, rnd, strip
-from ..functions.parsing import DATE_FORMATS, date_sql, decimal_sql, int_sql
+from ..functions.parsing import DECIMAL_SHAPE, DATE_FORMATS, date_sql, decimal_sql, int_sql
 from ..functions.ranking import row_number_global
 from ..sources.raw import ORDER_BUSINESS_COLUMNS
 
@@ -84,7 +84,9 @@ def reject_reason_sql() -> str:
     A NULL measure breaks no rule; non-empty text that does not parse is
     ``unparseable_value``.
     """
-    unparseable = " OR ".join(f"(_t_{m} IS NOT NULL AND _p_{m} IS NULL)" for m in PARSED_MEASURES)
+    unparseable = " OR ".join(f"(_t_{m} IS NOT NULL AND _p_{m} IS NULL)" for m in PARSED_MEASURES if m != "discount")
+    number = f"_t_discount RLIKE r'{DECIMAL_SHAPE}'"
+    unparseable += f" OR (_t_discount IS NOT NULL AND NOT {number})"
     return (
         "CASE WHEN _t_order_id IS NULL THEN 'missing_order_id'"
         " WHEN _t_customer_id IS NULL THEN 'missing_customer_id'"
@@ -94,7 +96,8 @@ def reject_reason_sql() -> str:
         " WHEN _p_sales = 0 AND _p_quantity >= 1 THEN 'zero_sales_with_quantity'"
         " WHEN _p_sales < 0 THEN 'negative_sales'"
         " WHEN _p_quantity <= 0 THEN 'non_positive_quantity'"
-        " WHEN _p_discount < 0 OR _p_discount > 1 THEN 'discount_out_of_range'"
+        # a number too large for a rate is out of range as well
+        f" WHEN _p_discount < 0 OR _p_discount > 1 OR (_p_discount IS NULL AND {number}) THEN 'discount_out_of_range'"
         " END"
     )
 

@@ -133,8 +133,9 @@ def cohort_quality(m: StarModel, as_of: dt.date = AS_OF) -> DataFrame:
     """Per acquisition year: customers, lifetime orders and revenue, reorder rate, and
     orders per month of exposure (at least one month)."""
     c = customer_rollup(m.lines)
-    months = F.greatest(F.lit(Decimal(1)), F.datediff(F.lit(as_of), F.col("first_date")) / F.lit(Decimal("30.44")))
-    c = c.withColumn("rate", ratio("orders", months))
+    month = F.lit(Decimal("30.44"))
+    days = F.datediff(F.lit(as_of), F.col("first_date")).cast("decimal(10,2)")
+    c = c.withColumn("rate", ratio(F.col("orders") * month, F.greatest(month, days)))
     g = c.groupBy(F.year("first_date").alias("cohort_year")).agg(
         F.count(F.lit(1)).alias("customers_acquired"), F.avg("orders").alias("ao"), F.avg("revenue").alias("ar"),
         count_if(F.col("orders") >= 2).alias("re"), F.avg("rate").alias("opm"),

@@ -13,7 +13,6 @@ Ratios are fractions (not percentages) and NULL on a zero denominator.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import count_if, money, month_number, ratio, rnd, sum_if
 from ..functions.ranking import running_rank
 from .discounts import band_floor, dec
+from ..functions.joins import join_null_safe
 from .model import StarModel
 from .whatif import gain
 
@@ -127,19 +127,10 @@ def _prepare(m: StarModel) -> DataFrame:
     return m.dated().withColumn("discount_band", band_floor()).withColumn("_mi", month_number("order_date"))
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys``, NULL matching NULL (keys are renamed first, since both
-    sides derive from the same lines)."""
-    if not keys:
-        return left.crossJoin(right)
-    r = right.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(f"`{c}`") for c in right.columns])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys])
-    return left.join(r, cond, "left").drop(*[f"_k_{k}" for k in keys])
-
-
-def _ly(lines: DataFrame, by: list[str], filters: dict | None) -> DataFrame:
+def _ly(lines: DataFrame, by: list[str], filters: dict | None, last_year: int) -> DataFrame:
     """Revenue and profit of the same cells one year earlier: date filters are shifted,
-    not applied, so the previous year is read even outside the selected dates."""
+    not applied, so the previous year is read even outside the selected dates. The
+    calendar's last year is nobody's previous year."""
     f = dict(filters or {})
     date_filters = {k: f.pop(k) for k in ("year", "year_month") if k in f}
     src = _filtered(lines, f)
@@ -147,7 +138,7 @@ def _ly(lines: DataFrame, by: list[str], filters: dict | None) -> DataFrame:
         "year": F.col("year") + 1,
         "year_month": F.format_string("%04d%s", (F.col("year") + 1).cast("int"), F.substring("year_month", 5, 3)),
     })
-    keyed = _filtered(keyed, date_filters)
+    keyed = _filtered(keyed.where(F.col("year") <= last_year), date_filters)
     return keyed.groupBy(*by).agg(F.sum("sales").alias("_rev_ly"), F.sum("profit").alias("_pro_ly"))
 
 
@@ -196,15 +187,15 @@ def evaluate(
             (F.col("_G") * s - F.col("_P") * (F.lit(1) - s)).alias("Margin Recovery (at stated survival)"),
             ratio("_P", F.col("_G") + F.col("_P")).alias("Break-even Survival Rate"),
         )
-        g = _join(g, rec, by)
+        g = join_null_safe(g, rec, by)
     if any(x in measures for x in REPEAT):
         per = cur.groupBy(*by, "customer_id").agg(F.countDistinct("order_id").alias("o"))
         rep = per.groupBy(*by).agg(count_if(F.col("o") >= 2).alias("Repeat Customers"), F.count(F.lit(1)).alias("_cust"))
         rep = rep.withColumn("Repeat Rate %", ratio("Repeat Customers", "_cust")).drop("_cust")
-        g = _join(g, rep, by)
+        g = join_null_safe(g, rep, by)
     if any(x in measures for x in TIME):
-        ly = _ly(lines, by, filters)
-        g = _join(g, ly, by).select(
+        ly = _ly(lines, by, filters, m.end.year)
+        g = join_null_safe(g, ly, by, "full").select(
             "*", F.col("_rev_ly").alias("Revenue LY"), F.col("_pro_ly").alias("Profit LY"),
             ratio("_pro_ly", "_rev_ly").alias("Margin % LY"),
             (F.col("`Revenue`") - F.col("_rev_ly")).alias("Revenue YoY"),
@@ -215,15 +206,15 @@ def evaluate(
     if any(x in measures for x in SHARES):
         keys_np = [k for k in by if k not in PRODUCT_KEYS]
         tot = _filtered(lines, filters, PRODUCT_KEYS).groupBy(*keys_np).agg(F.sum("sales").alias("_tr"), F.sum("profit").alias("_tp"))
-        g = _join(g, tot, keys_np)
+        g = join_null_safe(g, tot, keys_np)
         keys_ng = [k for k in by if k not in GEOGRAPHY_KEYS]
         allr = _filtered(lines, filters, GEOGRAPHY_KEYS).groupBy(*keys_ng).agg(F.sum("sales").alias("Revenue (All Regions)"))
-        g = _join(g, allr, keys_ng)
+        g = join_null_safe(g, allr, keys_ng)
         keys_c = [k for k in by if k not in PRODUCT_KEYS | GEOGRAPHY_KEYS]
         comp = _filtered(lines, filters, PRODUCT_KEYS | GEOGRAPHY_KEYS).groupBy(*keys_c).agg(
             ratio(F.sum("profit"), F.sum("sales")).alias("_cm")
         )
-        g = _join(g, comp, keys_c)
+        g = join_null_safe(g, comp, keys_c)
         g = g.withColumns({
             "% of Total Revenue": ratio(F.col("`Revenue`"), "_tr"),
             "% of Total Profit": ratio(F.col("`Profit`"), "_tp"),
@@ -235,12 +226,17 @@ def evaluate(
 
 
 def _with_targets(m: StarModel, lines: DataFrame, g: DataFrame, by: list[str], filters: dict | None) -> DataFrame:
-    """Revenue Target sums the targets of the regions and years visible in each cell;
-    other filters have no effect on it (a month cell gets its whole year's target)."""
-    cells = _filtered(lines, filters).select(*by, "region", "year").distinct()
-    t = m.targets.where(F.col("year").between(m.start.year, m.end.year)).select("region", "year", "revenue_target")
-    tc = cells.join(t, ["region", "year"]).groupBy(*by).agg(F.sum("revenue_target").alias("Revenue Target"))
-    g = _join(g, tc, by)
+    """Revenue Target sums the targets of the regions and calendar years that a cell's
+    geography and dates select; products, customers and discounts have no effect on it (a
+    month cell gets its whole year's target)."""
+    pick = lambda keys: {k: v for k, v in (filters or {}).items() if k in keys}
+    places = [k for k in by if k in GEOGRAPHY_KEYS]
+    dates = [k for k in by if k in DATE_KEYS]
+    regions = _filtered(lines, pick(GEOGRAPHY_KEYS)).select(*places, F.col("region").alias("_region")).distinct()
+    years = _filtered(m.calendar, pick(DATE_KEYS)).select(*dates, F.col("year").alias("_year")).distinct()
+    t = m.targets.select(F.col("region").alias("_region"), F.col("year").alias("_year"), "revenue_target")
+    tc = t.join(regions, "_region").join(years, "_year").groupBy(*places, *dates).agg(F.sum("revenue_target").alias("Revenue Target"))
+    g = join_null_safe(g, tc, places + dates, "full" if set(by) == {*places, *dates} else "left")
     rev, tgt = F.col("`Revenue`"), F.col("`Revenue Target`")
     return g.withColumns({
         "Target Attainment %": ratio(rev, tgt),
@@ -257,9 +253,9 @@ def apply_role(m: StarModel, regions: list[str] | None) -> StarModel:
         return m
     keep = F.col("region").isin(list(regions))
     return StarModel(
-        lines=m.lines.where(keep), returns=m.returns.where(keep), calendar=m.calendar,
+        lines=m.lines.where(keep).drop("customer_name"), returns=m.returns.where(keep).drop("customer_name"), calendar=m.calendar,
         targets=m.targets.where(keep), customers=m.customers.drop("customer_name"), products=m.products,
-        start=m.start, end=m.end, product_bound=m.product_bound,
+        start=m.start, end=m.end,
     )
 
 
@@ -326,29 +322,34 @@ def product_name_revenue_rank(m: StarModel) -> DataFrame:
     )
 
 
+NO_REGION = "(no region)"
+
+
 def role_filtered_scorecard(m: StarModel, user_regions: DataFrame) -> DataFrame:
     """What each report user may see: lines, orders, revenue, profit, returned orders and
     targets restricted to their regions (a NULL region row sees every region)."""
     users = user_regions.groupBy("user_name").agg(
         F.min("role_name").alias("role_name"), F.bool_and("sees_customer_names").alias("sees_customer_names")
     )
-    all_regions = m.lines.select("region").distinct().where(F.col("region").isNotNull())
+    # Lines without a region belong to a region of their own, which only "every region" shows.
+    named = lambda df: df.withColumn("region", F.coalesce("region", F.lit(NO_REGION)))
+    lines, rets, tgts = named(m.lines), named(m.returns), named(m.targets)
+    all_regions = lines.select("region").union(rets.select("region")).union(tgts.select("region")).distinct()
     explicit = user_regions.where(F.col("region").isNotNull()).select("user_name", "region")
     everything = user_regions.where(F.col("region").isNull()).select("user_name").crossJoin(all_regions)
     visible = explicit.unionByName(everything).distinct()
-    per_region = m.lines.groupBy("region").agg(
+    per_region = lines.groupBy("region").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("rev"), F.sum("profit").alias("pro")
     )
-    region_orders = m.lines.select("region", "order_id").distinct()
-    rets = m.returns.groupBy("region").agg(F.count(F.lit(1)).alias("ro"))
-    tgts = m.targets.groupBy("region").agg(F.sum("revenue_target").alias("tt"))
-    v = visible
-    money_side = v.join(per_region, "region").join(rets, "region", "left")
-    sums = money_side.groupBy("user_name").agg(
+    per_region = per_region.join(rets.groupBy("region").agg(F.count(F.lit(1)).alias("ro")), "region", "full")
+    sums = visible.join(per_region, "region").groupBy("user_name").agg(
         F.sum("lines").alias("lines"), F.sum("rev").alias("rev"), F.sum("pro").alias("pro"), F.sum("ro").alias("ro")
     )
-    tsum = v.join(tgts, "region").groupBy("user_name").agg(F.sum("tt").alias("tt"))
-    osum = v.join(region_orders, "region").groupBy("user_name").agg(F.countDistinct("order_id").alias("orders"))
+    tsum = visible.join(tgts.groupBy("region").agg(F.sum("revenue_target").alias("tt")), "region").groupBy("user_name").agg(F.sum("tt").alias("tt"))
+    # Orders are counted by the set of regions they touch, so none is repeated for every user.
+    touched = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("region")).alias("regions")).groupBy("regions").agg(F.count(F.lit(1)).alias("n"))
+    shown = visible.join(touched.select("regions", "n", F.explode("regions").alias("region")), "region").select("user_name", "regions", "n").distinct()
+    osum = shown.groupBy("user_name").agg(F.sum("n").alias("orders"))
     zero = F.lit(0).cast("bigint")
     j = users.join(sums, "user_name", "left").join(osum, "user_name", "left").join(tsum, "user_name", "left")
     return j.select(

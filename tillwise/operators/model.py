@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import blank_to_null, strip
-from ..functions.joins import maybe_broadcast
 from ..functions.ranking import row_number_global
 from .cleaning import CLEAN_COLUMNS
 
@@ -115,10 +114,9 @@ def dim_geography(clean: DataFrame, keyed: bool = True) -> DataFrame:
     return d.select(F.col("geography_key").cast("bigint"), *GEOGRAPHY_COLUMNS)
 
 
-def returned_flag(lines: DataFrame, returns_clean: DataFrame, returns_bound: int | None) -> DataFrame:
+def returned_flag(lines: DataFrame, returns_clean: DataFrame) -> DataFrame:
     """Add ``is_returned``: the line's order id is a returned order id. Adds no rows."""
     ids = returns_clean.select(F.col("order_id").alias("_ret_id")).distinct()
-    ids = maybe_broadcast(ids, returns_bound)
     return (
         lines.join(ids, lines["order_id"] == ids["_ret_id"], "left")
         .withColumn("is_returned", F.col("_ret_id").isNotNull())
@@ -139,16 +137,14 @@ def fact_order_line(
     products: DataFrame,
     geography: DataFrame,
     returns_clean: DataFrame,
-    bounds: dict[str, int] | None = None,
 ) -> DataFrame:
     """Line fact: natural keys swapped for surrogate keys, one row per clean line."""
-    b = bounds or {}
-    c = maybe_broadcast(customers.select("customer_id", "customer_key"), b.get("customers"))
-    p = maybe_broadcast(products.select("product_id", "product_key"), b.get("products"))
-    g = maybe_broadcast(geography.select([F.col(x).alias(f"_g_{x}") for x in GEOGRAPHY_COLUMNS] + ["geography_key"]), b.get("geography"))
+    c = customers.select("customer_id", "customer_key")
+    p = products.select("product_id", "product_key")
+    g = geography.select([F.col(x).alias(f"_g_{x}") for x in GEOGRAPHY_COLUMNS] + ["geography_key"])
     f = keyed_clean.join(c, "customer_id").join(p, "product_id")
     f = f.join(g, _geo_on(f, g)).drop(*[f"_g_{x}" for x in GEOGRAPHY_COLUMNS])
-    f = returned_flag(f, returns_clean, b.get("returns"))
+    f = returned_flag(f, returns_clean)
     return f.select(
         "order_line_key", "order_id", F.col("order_date").alias("date_key"), "customer_key", "product_key",
         "geography_key", "ship_date", "ship_mode", "sales", "profit", "gross_list_value", "discount_value",
@@ -250,7 +246,6 @@ class StarModel:
     start: dt.date = DEFAULT_START
     end: dt.date = DEFAULT_END
     # Upper bound on the product dimension's rows (None when unknown).
-    product_bound: int | None = None
 
     def dated(self) -> DataFrame:
         """Lines whose order date lies inside the calendar."""
@@ -266,14 +261,12 @@ def analysis_lines(
     returns_clean: DataFrame,
     start: dt.date,
     end: dt.date,
-    product_bound: int | None,
-    returns_bound: int | None,
 ) -> DataFrame:
     """Clean lines widened for analysis: product attributes from the product dimension,
     ``is_returned``, ``year``, ``month_no`` and ``in_calendar``."""
-    products = maybe_broadcast(dim_product(clean, keyed=False), product_bound)
+    products = dim_product(clean, keyed=False)
     base = clean.drop(*PRODUCT_ATTRS).join(products, "product_id")
-    base = returned_flag(base, returns_clean, returns_bound)
+    base = returned_flag(base, returns_clean)
     od = F.col("order_date")
     return base.withColumns(
         {

@@ -8,6 +8,7 @@ column is profiled in one scan.
 
 from __future__ import annotations
 
+from functools import reduce
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -296,3 +297,20 @@ def defect_sweep(lines: DataFrame, start: dt.date = dt.date(2021, 1, 1), end: dt
     ]
     long = g.select(*checks).unpivot([], checks, "check_name", "affected_rows")
     return long.where(F.col("affected_rows") > 0)
+
+
+# Coded columns whose values are worth listing, by raw table.
+CODED_COLUMNS = {
+    "raw_returns": ["return_status"],
+    "raw_order_lines": ["ship_mode", "segment", "country_region", "region", "category", "sub_category", "quantity", "discount"],
+    "raw_targets": ["region", "year", "units", "owner"],
+}
+
+
+def value_counts(tables: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """How often each value occurs, exactly as received, in coded columns of raw tables."""
+    parts = []
+    for table, names in (columns or CODED_COLUMNS).items():
+        cells = F.explode(F.array(*[F.struct(F.lit(f"{table}.{c}").alias("source_column"), F.col(c).alias("value")) for c in names]))
+        parts.append(tables[table].select(cells.alias("c")).groupBy("c.source_column", "c.value").agg(F.count(F.lit(1)).alias("occurrences")))
+    return reduce(DataFrame.unionByName, parts)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import frac, money, pct, pct_r, ratio, rnd, sum_if, times100
+from ..functions.joins import join_null_safe
 from .model import StarModel
 from .sales import profit_change_contribution
 
@@ -117,24 +118,36 @@ def region_profit_contribution(m: StarModel, prior: int = 2023, current: int = 2
     )
 
 
-def mix_adjusted_margin(m: StarModel) -> DataFrame:
-    """Each region's margin re-weighted to the company's sub-category mix; the gap to the
-    actual margin is the mix effect."""
-    sc = m.lines.groupBy("sub_category").agg(F.sum("sales").alias("sr"))
-    sc = sc.withColumn("w", frac(ratio("sr", F.sum("sr").over(Window.partitionBy()))))
-    rs = m.lines.groupBy("region", "sub_category").agg(F.sum("sales").alias("rr"), F.sum("profit").alias("rp"))
-    rs = rs.where(F.col("rr").isNotNull() & (F.col("rr") != 0)).join(F.broadcast(sc.select("sub_category", "w")), "sub_category")
-    rs = rs.withColumn("wm", F.col("w") * frac(ratio("rp", "rr")))
-    adj = rs.groupBy("region").agg(ratio(F.sum("wm"), F.sum("w")).alias("adj"))
-    act = m.lines.groupBy("region").agg(ratio(F.sum("profit"), F.sum("sales")).alias("act"))
-    j = act.join(adj, "region", "left")
-    return j.select(
-        "region", rnd(times100("act"), 2, 12).alias("actual_margin_pct"),
+def _mix_adjusted(lines: DataFrame, over: list[str]) -> DataFrame:
+    """Actual and mix-adjusted margin per region and ``over``; NULL counts as a region and
+    as a sub-category. The weights' own quotient is not rounded."""
+    sums = lines.groupBy("region", "sub_category", *over).agg(F.sum("sales").alias("rr"), F.sum("profit").alias("rp"))
+    company = sums.groupBy("sub_category", *over).agg(F.sum("rr").alias("sr"))
+    company = company.withColumn("w", frac(ratio("sr", F.sum("sr").over(Window.partitionBy(*over)))))
+    own = join_null_safe(sums.where("rr > 0"), company, ["sub_category", *over])
+    adj = own.groupBy("region", *over).agg(
+        F.sum(F.col("w") * frac(ratio("rp", "rr"))).alias("wm"), F.sum("w").alias("ws")
+    )
+    adj = adj.select("region", *over, F.try_divide(F.col("wm").cast("decimal(20,16)"), F.col("ws").cast("decimal(20,16)")).alias("adj"))
+    act = sums.groupBy("region", *over).agg(ratio(F.sum("rp"), F.sum("rr")).alias("act"))
+    return join_null_safe(act, adj, ["region", *over]).select(
+        "region", *over, rnd(times100("act"), 2, 12).alias("actual_margin_pct"),
         rnd(times100("adj"), 2, 12).alias("mix_adjusted_margin_pct"),
         rnd(times100(F.col("act") - F.col("adj")), 2, 12).alias("mix_effect_pp"),
     )
 
 
+def mix_adjusted_margin(m: StarModel) -> DataFrame:
+    """Each region's margin re-weighted to the company's sub-category mix; the gap to the
+    actual margin is the mix effect."""
+    return _mix_adjusted(m.lines, [])
+
+
+def mix_adjusted_margin_by_year(m: StarModel) -> DataFrame:
+    """``mix_adjusted_margin`` of each calendar year by itself, to follow the mix over time."""
+    return _mix_adjusted(m.dated().withColumn("year", F.col("year").cast("int")), ["year"])
+
+
 def region_cagr(m: StarModel, base: int = 2021, current: int = 2024) -> DataFrame:
     """Compound annual revenue growth per region between two years (a double)."""
     y = F.col("year")

@@ -121,11 +121,12 @@ def mix_band(discount: str = "discount"):
     )
 
 
-def margin_mix_rate(m: StarModel, base: int = 2021, current: int = 2024) -> DataFrame:
-    """Margin change between two years split into discount-band mix and within-band rate.
+def _mix_and_rate(m: StarModel, base: int, current: int) -> DataFrame:
+    """Per discount band: revenue shares ``w0``, ``w1`` and margins ``m0``, ``m1`` of two years and
+    the unrounded ``mix`` and ``rate`` effects.
 
-    A band missing from one year has weight 0 there and borrows the other year's
-    margin, so the effects summed over bands equal the total margin change.
+    A band missing from one year has weight 0 there; only the effects borrow the other
+    year's margin, so that summed over bands they equal the total margin change.
     """
     lines = m.lines.where(F.col("year").isin(base, current))
     g = lines.groupBy(mix_band().alias("band")).agg(
@@ -136,18 +137,71 @@ def margin_mix_rate(m: StarModel, base: int = 2021, current: int = 2024) -> Data
     )
     tot = Window.partitionBy()
     g = g.withColumns({"t0": F.sum("r0").over(tot), "t1": F.sum("r1").over(tot)})
-    w0 = F.coalesce(frac(ratio("r0", "t0")), F.lit(0).cast("decimal(24,16)"))
-    w1 = F.coalesce(frac(ratio("r1", "t1")), F.lit(0).cast("decimal(24,16)"))
-    m0_own, m1_own = frac(ratio("p0", "r0")), frac(ratio("p1", "r1"))
-    g = g.withColumns({"w0": w0, "w1": w1, "m0": F.coalesce(m0_own, m1_own), "m1": F.coalesce(m1_own, m0_own)})
-    return g.select(
+    zero = F.lit(0).cast("decimal(24,16)")
+    g = g.withColumns({
+        "w0": F.coalesce(frac(ratio("r0", "t0")), zero), "w1": F.coalesce(frac(ratio("r1", "t1")), zero),
+        "m0": frac(ratio("p0", "r0")), "m1": frac(ratio("p1", "r1")),
+    })
+    before, after = F.coalesce("m0", "m1"), F.coalesce("m1", "m0")
+    return g.withColumns({"mix": (F.col("w1") - F.col("w0")) * before, "rate": F.col("w1") * (after - before)})
+
+
+def margin_mix_rate(m: StarModel, base: int = 2021, current: int = 2024) -> DataFrame:
+    """Margin change between two years split into discount-band mix and within-band rate."""
+    return _mix_and_rate(m, base, current).select(
         "band",
         rnd(times100("w0"), 1, 12).alias("pct_of_revenue_base"),
         rnd(times100("w1"), 1, 12).alias("pct_of_revenue_current"),
         rnd(times100("m0"), 2, 12).alias("margin_base_pct"),
         rnd(times100("m1"), 2, 12).alias("margin_current_pct"),
-        rnd(times100((F.col("w1") - F.col("w0")) * F.col("m0")), 2, 12).alias("mix_effect_pp"),
-        rnd(times100(F.col("w1") * (F.col("m1") - F.col("m0"))), 2, 12).alias("rate_effect_pp"),
+        rnd(times100("mix"), 2, 12).alias("mix_effect_pp"),
+        rnd(times100("rate"), 2, 12).alias("rate_effect_pp"),
+    )
+
+
+def margin_mix_rate_total(m: StarModel, base: int = 2021, current: int = 2024) -> DataFrame:
+    """The bands' mix and rate effects summed, which equal the whole margin change; NULL when
+    either year has no revenue."""
+    g = _mix_and_rate(m, base, current).agg(
+        F.sum("mix").alias("mix"), F.sum("rate").alias("rate"), F.first("t0").alias("t0"), F.first("t1").alias("t1")
+    )
+    both = (F.col("t0") != 0) & (F.col("t1") != 0)
+    effect = lambda value: rnd(times100(F.when(both, value)), 2, 12)
+    return g.select(
+        effect(F.col("mix")).alias("total_mix_effect_pp"), effect(F.col("rate")).alias("total_rate_effect_pp"),
+        effect(F.col("mix") + F.col("rate")).alias("total_margin_change_pp"),
+    )
+
+
+def profit_change_by_month(m: StarModel, prior: int = 2023, current: int = 2024) -> DataFrame:
+    """Per calendar month: the change in revenue, profit and margin between two years."""
+    cells = m.dated().where(F.col("year").isin(prior, current)).groupBy(F.month("order_date").alias("month_no"))
+    value = lambda year, column: sum_if(F.col("year") == year, F.col(column))
+    g = cells.agg(
+        value(prior, "sales").alias("r0"), value(prior, "profit").alias("p0"),
+        value(current, "sales").alias("r1"), value(current, "profit").alias("p1"),
+    )
+    return g.select(
+        "month_no", month_name("month_no").alias("month_name"), money(F.col("r1") - F.col("r0")).alias("revenue_change"),
+        money(F.col("p1") - F.col("p0")).alias("profit_change"), rnd(pct("p1", "r1") - pct("p0", "r0"), 2, 12).alias("margin_change_pp"),
+    )
+
+
+def quarterly_growth(m: StarModel) -> DataFrame:
+    """Per quarter: growth on the same quarter a year earlier, and whether that growth is
+    faster or slower than in the quarter just before."""
+    quarter = F.year("order_date") * 4 + F.quarter("order_date") - 1
+    q = m.dated().groupBy(quarter.alias("q")).agg(F.sum("sales").alias("rev"), F.sum("profit").alias("pro"))
+    year_ago = q.select((F.col("q") + 4).alias("q"), F.col("rev").alias("rev0"), F.col("pro").alias("pro0"))
+    g = q.join(year_ago, "q", "left").withColumns({
+        "growth": pct(F.col("rev") - F.col("rev0"), "rev0"), "margin": pct("pro", "rev"), "margin0": pct("pro0", "rev0"),
+    })
+    g = g.join(g.select((F.col("q") + 1).alias("q"), F.col("growth").alias("growth_before")), "q", "left")
+    return g.select(
+        F.format_string("%d-Q%d", F.expr("q div 4"), F.col("q") % 4 + 1).alias("year_quarter"), money("rev").alias("revenue"),
+        rnd("growth", 1, 12).alias("revenue_yoy_pct"), rnd(F.col("growth") - F.col("growth_before"), 1, 12).alias("growth_change_pp"),
+        money("pro").alias("profit"), rnd(pct(F.col("pro") - F.col("pro0"), "pro0"), 1, 12).alias("profit_yoy_pct"),
+        rnd("margin", 2, 12).alias("margin_pct"), rnd(F.col("margin") - F.col("margin0"), 2, 12).alias("margin_change_pp"),
     )
 
 

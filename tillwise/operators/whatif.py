@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import count_if, money, pct, pct_r, ratio, rnd, sum_if
-from ..functions.joins import maybe_broadcast
 from .discounts import dec, margin_grid
 from .model import StarModel
 
@@ -146,7 +145,7 @@ def breakeven_caps(m: StarModel, min_lines: int = 200, fallback: float = 0.85) -
 
 def _capped_lines(m: StarModel, year: int, caps: DataFrame) -> DataFrame:
     # One cap per sub-category: no more rows than products, so the product bound applies.
-    c = maybe_broadcast(caps.select("sub_category", F.col("breakeven_cap").alias("cap")), m.product_bound)
+    c = caps.select("sub_category", F.col("breakeven_cap").alias("cap"))
     return m.lines.where(F.col("year") == year).join(c, "sub_category")
 
 

@@ -3,8 +3,7 @@
 The analyses need no surrogate keys (each key maps one-to-one to a natural key),
 so this plan cleans the raw lines, widens them with product attributes and the
 return flag, and hands a ``StarModel`` to the operators without writing anything.
-Broadcast decisions rest on cheap bounds read from the raw tables: distinct raw
-product ids bound the product dimension, raw return rows bound the returned ids.
+The optimizer picks join strategies by the size of the tables.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from ..functions.joins import distinct_bound
 from ..operators.cleaning import classify_order_lines, clean_lines, clean_returns
 from ..operators.model import (
     DEFAULT_END, DEFAULT_START, StarModel, analysis_lines, analysis_returns, dim_customer, dim_date,
@@ -44,12 +42,8 @@ def model_from_raw(
         path = f"{checkpoint_dir(spark)}/clean-lines-{uuid.uuid4().hex}"
         clean.write.parquet(path)
         clean = spark.read.parquet(path)
-        product_bound = dim_product(clean, keyed=False).count()
-    else:
-        product_bound = distinct_bound(raw.order_lines, "product_id")
     returns_clean = clean_returns(raw.returns)
-    returns_bound = raw.returns.count()
-    lines = analysis_lines(clean, returns_clean, start, end, product_bound, returns_bound)
+    lines = analysis_lines(clean, returns_clean, start, end)
     return StarModel(
         lines=lines,
         returns=analysis_returns(lines, returns_clean),
@@ -59,7 +53,6 @@ def model_from_raw(
         products=dim_product(clean, keyed=False),
         start=start,
         end=end,
-        product_bound=product_bound,
     )
 
 
@@ -73,20 +66,16 @@ def model_from_tables(spark: SparkSession, built, start: dt.date = DEFAULT_START
     dimensions it needs, each joined on its surrogate key."""
     from pyspark.sql import functions as F
 
-    from ..functions.joins import maybe_broadcast
     from ..operators.model import GEOGRAPHY_COLUMNS, PRODUCT_ATTRS
 
     products = built.dim_product.select("product_key", "product_id", *PRODUCT_ATTRS)
     geography = built.dim_geography.select("geography_key", *GEOGRAPHY_COLUMNS)
     customers = built.dim_customer.select("customer_key", "customer_id")
-    product_rows = products.count()
-    geo_rows = geography.count()
-    customer_rows = customers.count()
     f = built.fact_order_line
     lines = (
-        f.join(maybe_broadcast(products, product_rows), "product_key")
-        .join(maybe_broadcast(geography, geo_rows), "geography_key")
-        .join(maybe_broadcast(customers, customer_rows), "customer_key")
+        f.join(products, "product_key")
+        .join(geography, "geography_key")
+        .join(customers, "customer_key")
         .withColumnRenamed("date_key", "order_date")
     )
     od = F.col("order_date")
@@ -95,12 +84,12 @@ def model_from_tables(spark: SparkSession, built, start: dt.date = DEFAULT_START
         "in_calendar": od.between(F.lit(start), F.lit(end)),
     })
     geo = built.dim_geography.select("geography_key", "region")
-    rets = built.fact_return.join(maybe_broadcast(geo, geo_rows), "geography_key", "left").join(
-        maybe_broadcast(customers, customer_rows), "customer_key", "left"
+    rets = built.fact_return.join(geo, "geography_key", "left").join(
+        customers, "customer_key", "left"
     ).select("order_id", "return_status", "date_key", "customer_id", "region", "order_lines", "order_quantity",
              "order_sales", "order_profit")
     return StarModel(
         lines=lines, returns=rets, calendar=built.dim_date, targets=built.fact_target,
         customers=built.dim_customer.drop("customer_key"), products=built.dim_product.drop("product_key"),
-        start=start, end=end, product_bound=product_rows,
+        start=start, end=end,
     )

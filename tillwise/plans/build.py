@@ -64,13 +64,7 @@ def build_tables(
     customers = mdl.dim_customer(clean)
     products = mdl.dim_product(clean)
     geography = mdl.dim_geography(clean)
-    bounds = {
-        "customers": customers.count(),
-        "products": products.count(),
-        "geography": geography.count(),
-        "returns": raw.returns.count(),
-    }
-    fact = mdl.fact_order_line(clean, customers, products, geography, rc, bounds)
+    fact = mdl.fact_order_line(clean, customers, products, geography, rc)
     return BuiltModel(
         classified=classified,
         rejected=rejected_lines(classified, run_ts),

@@ -604,3 +604,24 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{checkpoint_dir(spark)}/report_model"
     stored, _ = build_star_schema_tables(spark, _raw(spark, data_dir), out)
     return refresh(spark, model_from_tables(spark, stored), _raw(spark, data_dir).user_regions)
+
+
+def profit_change_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.profit_change_by_month(load_model(spark, data_dir))
+
+
+def margin_mix_rate_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.margin_mix_rate_total(load_model(spark, data_dir))
+
+
+def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.quarterly_growth(load_model(spark, data_dir))
+
+
+def mix_adjusted_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regions.mix_adjusted_margin_by_year(load_model(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return profiling.value_counts({"raw_order_lines": raw.order_lines, "raw_returns": raw.returns, "raw_targets": raw.targets})
