@@ -50,3 +50,12 @@ def test_key_check_fails_on_a_duplicated_key(built):
     broken = type(built)(**{**built.__dict__, "dim_product": dup})
     rows = {(r["table_name"], r["key_columns"]): r["verdict"] for r in validation.key_check(broken).collect()}
     assert rows[("dim_product", "product_key")] == "FAIL"
+
+
+def test_reconciliation_fails_when_a_clean_or_rejected_row_is_lost(built):
+    for table in ("orders_clean", "rejected"):
+        rows = getattr(built, table)
+        fewer = rows.limit(rows.count() - 1)
+        broken = type(built)(**{**built.__dict__, table: fewer})
+        verdicts = {r["check_no"]: r["verdict"] for r in validation.reconcile_model(broken).collect()}
+        assert verdicts[1] == "FAIL", table

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import count_if, ratio, rnd, sum_if
+from .cleaning import parse_order_lines
 
 SCALAR = "decimal(38,4)"
 
@@ -105,15 +106,15 @@ def reconcile_model(m, expected_lost_returns: int | None = None) -> DataFrame:
     count is given).
     """
     c = m.classified
-    clean_flag = F.col("reject_reason").isNull()
-    st = c.agg(
-        F.count(F.lit(1)).alias("s_rows"), F.sum("_p_sales").alias("s_sales"), F.sum("_p_profit").alias("s_profit"),
-        F.sum("_p_quantity").cast("bigint").alias("s_qty"),
-        count_if(clean_flag).alias("c_rows"), sum_if(clean_flag, F.col("_p_sales")).alias("c_sales"),
-        sum_if(clean_flag, F.col("_p_profit")).alias("c_profit"), sum_if(clean_flag, F.col("_p_quantity")).cast("bigint").alias("c_qty"),
-        count_if(~clean_flag).alias("r_rows"), sum_if(~clean_flag, F.col("_p_sales")).alias("r_sales"),
-        sum_if(~clean_flag, F.col("_p_profit")).alias("r_profit"), sum_if(~clean_flag, F.col("_p_quantity")).cast("bigint").alias("r_qty"),
-    )
+
+    def parsed_totals(lines: DataFrame, prefix: str) -> DataFrame:
+        return lines.agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum("_p_sales").alias(f"{prefix}_sales"),
+            F.sum("_p_profit").alias(f"{prefix}_profit"), F.sum("_p_quantity").cast("bigint").alias(f"{prefix}_qty"),
+        )
+
+    # The quarantine keeps raw text, so its money is parsed again from the table itself.
+    st = parsed_totals(c, "s").crossJoin(parsed_totals(parse_order_lines(m.rejected), "r"))
     oc = m.orders_clean.agg(
         F.count(F.lit(1)).alias("oc_rows"), F.sum("sales").alias("oc_sales"), F.sum("profit").alias("oc_profit"),
         F.sum("quantity").cast("bigint").alias("oc_qty"), F.countDistinct("order_id").alias("oc_orders"),
@@ -139,10 +140,10 @@ def reconcile_model(m, expected_lost_returns: int | None = None) -> DataFrame:
     )
     w = st.crossJoin(oc).crossJoin(fa).crossJoin(fr).crossJoin(covered).crossJoin(lines_of_returned).crossJoin(lost)
     checks = [
-        (1, "staged rows = clean + rejected", "s_rows", F.col("c_rows") + F.col("r_rows")),
-        (2, "staged sales = clean + rejected", "s_sales", F.coalesce("c_sales", F.lit(0)) + F.coalesce("r_sales", F.lit(0))),
-        (3, "staged profit = clean + rejected", "s_profit", F.coalesce("c_profit", F.lit(0)) + F.coalesce("r_profit", F.lit(0))),
-        (4, "staged quantity = clean + rejected", "s_qty", F.coalesce("c_qty", F.lit(0)) + F.coalesce("r_qty", F.lit(0))),
+        (1, "staged rows = clean + rejected", "s_rows", F.col("oc_rows") + F.col("r_rows")),
+        (2, "staged sales = clean + rejected", "s_sales", F.coalesce("oc_sales", F.lit(0)) + F.coalesce("r_sales", F.lit(0))),
+        (3, "staged profit = clean + rejected", "s_profit", F.coalesce("oc_profit", F.lit(0)) + F.coalesce("r_profit", F.lit(0))),
+        (4, "staged quantity = clean + rejected", "s_qty", F.coalesce("oc_qty", F.lit(0)) + F.coalesce("r_qty", F.lit(0))),
         (5, "clean rows = fact rows", "oc_rows", F.col("f_rows")),
         (6, "clean sales = fact sales", "oc_sales", F.col("f_sales")),
         (7, "clean profit = fact profit", "oc_profit", F.col("f_profit")),
