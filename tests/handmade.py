@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tillwise.operators.model import (
-    StarModel, analysis_lines, analysis_returns, dim_customer, dim_date, dim_product,
+    StarModel, analysis_lines, analysis_returns, dim_customer, dim_date, dim_product, flag_in_calendar,
 )
 from tillwise.operators.cleaning import clean_returns
 from tillwise.sources.raw import RAW_TARGETS_SCHEMA, REGION_CROSSWALK_SCHEMA
@@ -36,7 +36,7 @@ def model(spark, rows, returned_ids=(), start=dt.date(2021, 1, 1), end=dt.date(2
     clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
     raw_returns = spark.createDataFrame([("Yes", i) for i in returned_ids], "return_status string, order_id string")
     returns = clean_returns(raw_returns)
-    lines = analysis_lines(clean, returns, start, end)
+    lines = flag_in_calendar(analysis_lines(clean, returns), start, end)
     empty_targets = spark.createDataFrame([], RAW_TARGETS_SCHEMA)
     from tillwise.operators.model import fact_target
     return StarModel(

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import (
-    classify_order_lines, clean_lines, clean_returns, rejected_lines, with_line_key,
+    classify_order_lines, clean_lines, clean_returns, distinct_order_lines, rejected_lines, with_line_key,
 )
 from tillwise.sources.raw import RAW_ORDER_LINES_SCHEMA
 
@@ -81,9 +81,9 @@ def test_repeats_count_once_and_earliest_copy_stands(spark):
     bad_late = raw_row("2", sales="n/a", source_file="orders_2024_03_00.csv", loaded_at=T1)
     bad_early = raw_row("2", sales="n/a")
     df = spark.createDataFrame([late, early, early, padded, bad_late, bad_early], RAW_ORDER_LINES_SCHEMA)
-    classified = classify_order_lines(df)
+    classified = classify_order_lines(distinct_order_lines(df).drop("reject_reason"))
     assert classified.count() == 3
-    rej = rejected_lines(classified, dt.datetime(2024, 5, 1)).collect()
+    rej = rejected_lines(df, dt.datetime(2024, 5, 1)).collect()
     assert len(rej) == 1 and rej[0]["source_file"] == "orders_2024_02_00.csv" and rej[0]["loaded_at"] == T0
     assert rej[0]["sales"] == "n/a"
     assert clean_lines(classified).count() == 2

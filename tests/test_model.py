@@ -1,17 +1,28 @@
 """The keyed build on the smallest tables: keys, integrity, conservation, and checks
 that fail when their input is broken."""
 
+import copy
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import validation
-from tillwise.plans.build import build_tables
-from tillwise.sources.raw import RawTables
+from tillwise.operators.cleaning import distinct_order_lines
+from tillwise.plans.build import StarSchema
+from tillwise.sources.raw import RAW_SCHEMAS, RawTables, files_version
 
 
 @pytest.fixture(scope="module")
-def built(spark, data_root):
-    return build_tables(spark, RawTables.load(spark, f"{data_root}/sf0.001"))
+def built(spark, data_root, tmp_path_factory):
+    return StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path_factory.mktemp("model"))).build()
+
+
+def replaced(schema, **tables):
+    """The schema with other frames in place of some stored tables."""
+    other = copy.copy(schema)
+    vars(other).update(tables)
+    return other
 
 
 def test_keys_unique_except_conflicting_targets(built):
@@ -40,14 +51,14 @@ def test_additivity(built):
 
 def test_reconciliation_fails_when_a_fact_line_is_lost(built):
     first = built.fact_order_line.agg(F.min("order_line_key")).first()[0]
-    broken = type(built)(**{**built.__dict__, "fact_order_line": built.fact_order_line.where(F.col("order_line_key") != first)})
+    broken = replaced(built, fact_order_line=built.fact_order_line.where(F.col("order_line_key") != first))
     verdicts = {r["check_no"]: r["verdict"] for r in validation.reconcile_model(broken).collect()}
     assert verdicts[5] == "FAIL"
 
 
 def test_key_check_fails_on_a_duplicated_key(built):
     dup = built.dim_product.unionByName(built.dim_product.limit(1))
-    broken = type(built)(**{**built.__dict__, "dim_product": dup})
+    broken = replaced(built, dim_product=dup)
     rows = {(r["table_name"], r["key_columns"]): r["verdict"] for r in validation.key_check(broken).collect()}
     assert rows[("dim_product", "product_key")] == "FAIL"
 
@@ -56,6 +67,39 @@ def test_reconciliation_fails_when_a_clean_or_rejected_row_is_lost(built):
     for table in ("orders_clean", "rejected"):
         rows = getattr(built, table)
         fewer = rows.limit(rows.count() - 1)
-        broken = type(built)(**{**built.__dict__, table: fewer})
+        broken = replaced(built, **{table: fewer})
         verdicts = {r["check_no"]: r["verdict"] for r in validation.reconcile_model(broken).collect()}
         assert verdicts[1] == "FAIL", table
+
+
+def test_stored_tables_serve_later_uses_until_the_extracts_change(spark, data_root, tmp_path):
+    raw = RawTables.load(spark, f"{data_root}/sf0.001")
+    path = str(tmp_path)
+    first = StarSchema(spark, raw, path, version="one")
+    n = first.staged.count()
+    nothing = dataclasses.replace(raw, order_lines=raw.order_lines.limit(0))
+    assert StarSchema(spark, nothing, path, version="one").staged.count() == n
+    changed = StarSchema(spark, nothing, path, version="two")
+    assert changed.staged.count() == 0 and changed.fact_order_line.count() == 0 and changed.sales_lines.count() == 0
+
+
+def test_a_half_written_table_is_replaced(spark, data_root, tmp_path):
+    raw = RawTables.load(spark, f"{data_root}/sf0.001")
+    expected = StarSchema(spark, raw, str(tmp_path / "whole"), version="one").returns_clean
+    expected.limit(1).write.parquet(str(tmp_path / "stopped" / "returns_clean"))
+    assert StarSchema(spark, raw, str(tmp_path / "stopped"), version="one").returns_clean.count() == expected.count() > 1
+
+
+def test_extracts_have_a_version_that_changes_with_their_files(spark, data_root, tmp_path):
+    for name in RAW_SCHEMAS:
+        spark.range(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = files_version(spark, str(tmp_path))
+    assert files_version(spark, str(tmp_path)) == before
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/raw_returns.parquet")
+    assert files_version(spark, str(tmp_path)) != before
+
+
+def test_staging_sorts_no_lines(spark, data_root, capsys):
+    distinct_order_lines(RawTables.load(spark, f"{data_root}/sf0.001").order_lines).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -19,16 +19,10 @@ _PID = "_rank_pid"
 _POS = "_rank_pos"
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def _sorted_and_fixed(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *order)
+        df.repartitionByRange(*([partitions] if partitions else []), *order)
         .sortWithinPartitions(*order)
         .withColumn(_POS, F.monotonically_increasing_id())
     )

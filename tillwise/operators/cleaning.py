@@ -38,22 +38,6 @@ CLEAN_COLUMNS = [
     "discount", "profit", "gross_list_value", "discount_value", "is_loss_making",
 ]
 
-RAW_COLUMNS = ORDER_BUSINESS_COLUMNS + ["source_file", "loaded_at"]
-
-
-def stage_order_lines(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw line (all 21 business columns, NULL equal to NULL).
-
-    ``source_file`` and ``loaded_at`` are those of the earliest-loaded copy (then the
-    smallest file name). Copies collapse in the map-side partial aggregate, so a
-    line sent many times costs no more shuffle than one sent once.
-    """
-    first = F.min(F.struct("loaded_at", "source_file")).alias("_first")
-    return raw.groupBy(*ORDER_BUSINESS_COLUMNS).agg(first).select(
-        *ORDER_BUSINESS_COLUMNS, F.col("_first.source_file").alias("source_file"),
-        F.col("_first.loaded_at").alias("loaded_at"),
-    )
-
 
 def parse_order_lines(staged: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add trimmed text (``_t_*``, empty as NULL) and typed values (``_p_*``).
@@ -107,29 +91,35 @@ def reject_reason() -> Column:
     return F.expr(reject_reason_sql())
 
 
-def classify_order_lines(raw: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Staged, parsed lines with ``reject_reason`` (NULL when clean).
+def classify_order_lines(lines: DataFrame, date_formats: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Parsed lines with ``reject_reason`` (NULL when clean)."""
+    return parse_order_lines(lines, date_formats).selectExpr("*", f"{reject_reason_sql()} AS reject_reason")
 
-    The reason is a function of the business columns alone, so it is computed on
-    each raw row and carried through the staging aggregate; the clean/quarantine
-    split then filters an aggregate output, which keeps the split (and its parse
-    expressions) above the shuffle instead of being pushed below it and evaluated
-    twice.
+
+def distinct_order_lines(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw line (all 21 business columns, NULL equal to NULL), as
+    received, with its ``reject_reason``.
+
+    Copies collapse before the shuffle, so a line sent many times costs no more than one
+    sent once. Nothing but the grouping columns is kept, so no row is ever sorted.
     """
-    reasoned = parse_order_lines(raw, date_formats).selectExpr(*RAW_COLUMNS, f"{reject_reason_sql()} AS reject_reason")
-    first = F.min(F.struct("loaded_at", "source_file")).alias("_first")
-    staged = reasoned.groupBy(*ORDER_BUSINESS_COLUMNS).agg(first, F.min("reject_reason").alias("reject_reason")).select(
-        *ORDER_BUSINESS_COLUMNS, F.col("_first.source_file").alias("source_file"),
-        F.col("_first.loaded_at").alias("loaded_at"), "reject_reason",
-    )
-    return parse_order_lines(staged, date_formats)
+    return classify_order_lines(raw.select(*ORDER_BUSINESS_COLUMNS).distinct()).select(*ORDER_BUSINESS_COLUMNS, "reject_reason")
+
 
+def rejected_lines(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The quarantine: each distinct rejected line as received, the reason, and the run timestamp.
 
-def rejected_lines(classified: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The quarantine: raw columns as received, the reason, and the run timestamp."""
+    ``source_file`` and ``loaded_at`` are those of the earliest-loaded copy (then the
+    smallest file name).
+    """
     ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return classified.where(F.col("reject_reason").isNotNull()).select(
-        *RAW_COLUMNS, "reject_reason", F.lit(ts).cast("timestamp").alias("rejected_at")
+    return (
+        classify_order_lines(raw).where(F.col("reject_reason").isNotNull())
+        .groupBy(*ORDER_BUSINESS_COLUMNS, "reject_reason").agg(F.min(F.struct("loaded_at", "source_file")).alias("_first"))
+        .select(
+            *ORDER_BUSINESS_COLUMNS, F.col("_first.source_file").alias("source_file"),
+            F.col("_first.loaded_at").alias("loaded_at"), "reject_reason", F.lit(ts).cast("timestamp").alias("rejected_at"),
+        )
     )
 
 

@@ -69,7 +69,7 @@ def mask_name(name: str | Column, ident: str | Column) -> Column:
 
 def dim_customer(clean: DataFrame, keyed: bool = True) -> DataFrame:
     """One row per customer id; name and segment are each the smallest value seen."""
-    d = clean.groupBy("customer_id").agg(
+    d = clean.select("customer_id", "customer_name", "segment").distinct().groupBy("customer_id").agg(
         F.min("customer_name").alias("customer_name"), F.min("segment").alias("segment")
     ).withColumn("customer_name_masked", mask_name("customer_name", "customer_id"))
     if not keyed:
@@ -80,7 +80,7 @@ def dim_customer(clean: DataFrame, keyed: bool = True) -> DataFrame:
 
 def dim_product(clean: DataFrame, keyed: bool = True) -> DataFrame:
     """One row per product id; name, category and sub-category are each the smallest seen."""
-    d = clean.groupBy("product_id").agg(*[F.min(a).alias(a) for a in PRODUCT_ATTRS])
+    d = clean.select("product_id", *PRODUCT_ATTRS).distinct().groupBy("product_id").agg(*[F.min(a).alias(a) for a in PRODUCT_ATTRS])
     if not keyed:
         return d
     d = row_number_global(d, [F.col("product_id").asc_nulls_first()], "product_key")
@@ -245,7 +245,6 @@ class StarModel:
     products: DataFrame
     start: dt.date = DEFAULT_START
     end: dt.date = DEFAULT_END
-    # Upper bound on the product dimension's rows (None when unknown).
 
     def dated(self) -> DataFrame:
         """Lines whose order date lies inside the calendar."""
@@ -256,14 +255,9 @@ class StarModel:
         return list(range(self.start.year, self.end.year + 1))
 
 
-def analysis_lines(
-    clean: DataFrame,
-    returns_clean: DataFrame,
-    start: dt.date,
-    end: dt.date,
-) -> DataFrame:
+def analysis_lines(clean: DataFrame, returns_clean: DataFrame) -> DataFrame:
     """Clean lines widened for analysis: product attributes from the product dimension,
-    ``is_returned``, ``year``, ``month_no`` and ``in_calendar``."""
+    ``is_returned``, ``year``, ``month_no`` and ``year_month``."""
     products = dim_product(clean, keyed=False)
     base = clean.drop(*PRODUCT_ATTRS).join(products, "product_id")
     base = returned_flag(base, returns_clean)
@@ -273,11 +267,15 @@ def analysis_lines(
             "year": F.year(od),
             "month_no": F.month(od),
             "year_month": F.date_format(od, "yyyy-MM"),
-            "in_calendar": od.between(F.lit(start), F.lit(end)),
         }
     )
 
 
+def flag_in_calendar(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Add ``in_calendar``: the order date lies between ``start`` and ``end``."""
+    return lines.withColumn("in_calendar", F.col("order_date").between(F.lit(start), F.lit(end)))
+
+
 def analysis_returns(lines: DataFrame, returns_clean: DataFrame) -> DataFrame:
     """Return fact at order grain from widened lines: the order's earliest date, smallest
     customer id and smallest location (key order, NULL first), line count and totals."""

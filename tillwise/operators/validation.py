@@ -105,7 +105,7 @@ def reconcile_model(m, expected_lost_returns: int | None = None) -> DataFrame:
     flagged lines; 15 returned orders lost to quarantine (INFO unless an expected
     count is given).
     """
-    c = m.classified
+    c = parse_order_lines(m.staged)
 
     def parsed_totals(lines: DataFrame, prefix: str) -> DataFrame:
         return lines.agg(

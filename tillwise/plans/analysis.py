@@ -1,95 +1,38 @@
-"""Build the analysis view of the star schema from raw extracts, lazily.
+"""The analysis view of the star schema.
 
-The analyses need no surrogate keys (each key maps one-to-one to a natural key),
-so this plan cleans the raw lines, widens them with product attributes and the
-return flag, and hands a ``StarModel`` to the operators without writing anything.
-The optimizer picks join strategies by the size of the tables.
+Analyses need no surrogate keys, since each key maps one-to-one to a natural key. They
+read one wide table of lines, partitioned by year, and prune its columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import SparkSession
 
-from ..operators.cleaning import classify_order_lines, clean_lines, clean_returns
 from ..operators.model import (
-    DEFAULT_END, DEFAULT_START, StarModel, analysis_lines, analysis_returns, dim_customer, dim_date,
-    dim_product, fact_target,
+    DEFAULT_END, DEFAULT_START, PRODUCT_ATTRS, StarModel, analysis_returns, dim_customer, dim_date, fact_target,
+    flag_in_calendar,
 )
-from ..session import checkpoint_dir
-from ..sources.raw import RawTables
+from .build import StarSchema, star_schema
 
 
-def model_from_raw(
-    spark: SparkSession,
-    raw: RawTables,
-    start: dt.date = DEFAULT_START,
-    end: dt.date = DEFAULT_END,
-    materialize: bool = True,
-) -> StarModel:
-    """A ``StarModel`` built from raw extracts.
-
-    With ``materialize`` the clean lines (staged, parsed and classified once) are
-    written as Parquet under the session's checkpoint folder and read back, so
-    every analysis on the model scans a columnar table with pruning instead of
-    repeating the staging shuffle, and its lineage starts at that table.
-    """
-    classified = classify_order_lines(raw.order_lines)
-    clean = clean_lines(classified)
-    if materialize:
-        path = f"{checkpoint_dir(spark)}/clean-lines-{uuid.uuid4().hex}"
-        clean.write.parquet(path)
-        clean = spark.read.parquet(path)
-    returns_clean = clean_returns(raw.returns)
-    lines = analysis_lines(clean, returns_clean, start, end)
+def analysis_model(schema: StarSchema) -> StarModel:
+    """What analyses read of a star schema; all but the stored lines stays lazy."""
+    start, end = schema.start, schema.end
+    lines = flag_in_calendar(schema.sales_lines, start, end)
     return StarModel(
         lines=lines,
-        returns=analysis_returns(lines, returns_clean),
-        calendar=dim_date(spark, start, end),
-        targets=fact_target(raw.targets, raw.crosswalk),
-        customers=dim_customer(clean, keyed=False),
-        products=dim_product(clean, keyed=False),
+        returns=analysis_returns(lines, schema.returns_clean),
+        calendar=dim_date(schema.spark, start, end),
+        targets=fact_target(schema.raw.targets, schema.raw.crosswalk),
+        customers=dim_customer(lines, keyed=False),
+        products=lines.select("product_id", *PRODUCT_ATTRS).distinct(),
         start=start,
         end=end,
     )
 
 
 def load_model(spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> StarModel:
-    """Read the raw extracts in ``data_dir`` and return their analysis model."""
-    return model_from_raw(spark, RawTables.load(spark, data_dir), start, end)
-
-
-def model_from_tables(spark: SparkSession, built, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> StarModel:
-    """The analysis model over stored (keyed) tables: the line fact joined to the
-    dimensions it needs, each joined on its surrogate key."""
-    from pyspark.sql import functions as F
-
-    from ..operators.model import GEOGRAPHY_COLUMNS, PRODUCT_ATTRS
-
-    products = built.dim_product.select("product_key", "product_id", *PRODUCT_ATTRS)
-    geography = built.dim_geography.select("geography_key", *GEOGRAPHY_COLUMNS)
-    customers = built.dim_customer.select("customer_key", "customer_id")
-    f = built.fact_order_line
-    lines = (
-        f.join(products, "product_key")
-        .join(geography, "geography_key")
-        .join(customers, "customer_key")
-        .withColumnRenamed("date_key", "order_date")
-    )
-    od = F.col("order_date")
-    lines = lines.withColumns({
-        "month_no": F.month(od), "year_month": F.date_format(od, "yyyy-MM"),
-        "in_calendar": od.between(F.lit(start), F.lit(end)),
-    })
-    geo = built.dim_geography.select("geography_key", "region")
-    rets = built.fact_return.join(geo, "geography_key", "left").join(
-        customers, "customer_key", "left"
-    ).select("order_id", "return_status", "date_key", "customer_id", "region", "order_lines", "order_quantity",
-             "order_sales", "order_profit")
-    return StarModel(
-        lines=lines, returns=rets, calendar=built.dim_date, targets=built.fact_target,
-        customers=built.dim_customer.drop("customer_key"), products=built.dim_product.drop("product_key"),
-        start=start, end=end,
-    )
+    """The analysis model of the raw extracts in ``data_dir``; the first use stores its lines."""
+    return analysis_model(star_schema(spark, data_dir, start, end))

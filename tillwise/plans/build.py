@@ -1,148 +1,181 @@
-"""The keyed star-schema build: raw extracts to quarantine, clean lines, dimensions
-and facts with dense surrogate keys, written as Parquet and checked.
+"""The star schema: raw extracts to quarantine, clean lines, dimensions and facts with
+dense surrogate keys, stored as Parquet and checked.
 
-Stages hand each other materialised tables: the classified lines are checkpointed
-once (they feed the clean split, the quarantine and the audit), dense keys are
-fixed by the distributed ranking, and the written tables are read back with
-their declared types. A rerun overwrites every table, never appends.
+A table is built from those it depends on when it is first asked for, and read from its
+files ever after. So a query builds no more than it needs, and what one query has built
+serves all later ones, in other sessions too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+import hashlib
+import json
+import uuid
+from collections.abc import Callable
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import __version__
 from ..operators import model as mdl
+from ..operators import validation
 from ..operators.cleaning import (
-    classify_order_lines, clean_lines, clean_returns, rejected_lines, stage_order_lines, with_line_key,
+    clean_lines, clean_returns, distinct_order_lines, parse_order_lines, rejected_lines, with_line_key,
 )
-from ..session import checkpoint_dir
-from ..sources.raw import RawTables
-
-
-@dataclass
-class BuiltModel:
-    """Every table the build produces."""
-
-    classified: DataFrame
-    rejected: DataFrame
-    orders_clean: DataFrame
-    returns_clean: DataFrame
-    dim_date: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_geography: DataFrame
-    fact_order_line: DataFrame
-    fact_return: DataFrame
-    fact_target: DataFrame
-    region_map: DataFrame
-
-
-# Tables written by the build, in write order; the line fact is partitioned by year.
-STORED_TABLES = [
+from ..session import shared_dir
+from ..sources.raw import RawTables, files_version
+
+TABLES = (
     "rejected", "orders_clean", "returns_clean", "region_map", "dim_date", "dim_customer", "dim_product",
     "dim_geography", "fact_order_line", "fact_return", "fact_target",
-]
-
-
-def build_tables(
-    spark: SparkSession,
-    raw: RawTables,
-    start: dt.date = mdl.DEFAULT_START,
-    end: dt.date = mdl.DEFAULT_END,
-    run_ts: dt.datetime | None = None,
-) -> BuiltModel:
-    """Build every model table; keys are fixed (checkpointed), the rest is lazy."""
-    checkpoint_dir(spark)
-    classified = classify_order_lines(raw.order_lines).checkpoint(eager=True)
-    clean = with_line_key(clean_lines(classified))
-    rc = clean_returns(raw.returns)
-    customers = mdl.dim_customer(clean)
-    products = mdl.dim_product(clean)
-    geography = mdl.dim_geography(clean)
-    fact = mdl.fact_order_line(clean, customers, products, geography, rc)
-    return BuiltModel(
-        classified=classified,
-        rejected=rejected_lines(classified, run_ts),
-        orders_clean=clean,
-        returns_clean=rc,
-        dim_date=mdl.dim_date(spark, start, end),
-        dim_customer=customers,
-        dim_product=products,
-        dim_geography=geography,
-        fact_order_line=fact,
-        fact_return=mdl.fact_return(fact, rc),
-        fact_target=mdl.fact_target(raw.targets, raw.crosswalk),
-        region_map=raw.crosswalk,
-    )
-
-
-def write_model(model: BuiltModel, path: str) -> None:
-    """Replace the stored tables under ``path`` (one Parquet folder per table)."""
-    for name in STORED_TABLES:
-        df = getattr(model, name)
-        w = df.write.mode("overwrite")
-        if name == "fact_order_line":
-            w = w.partitionBy("year")
-        w.parquet(f"{path}/{name}")
-
-
-def read_model(spark: SparkSession, path: str, like: BuiltModel | None = None) -> BuiltModel:
-    """Load stored tables with their declared types (``like`` supplies the schemas)."""
-    tables = {}
-    for f in fields(BuiltModel):
-        if f.name == "classified":
-            continue
-        df = spark.read.parquet(f"{path}/{f.name}")
-        if like is not None:
-            declared = getattr(like, f.name).schema
-            df = df.to(T.StructType([T.StructField(x.name, x.dataType, True) for x in declared.fields]))
-        tables[f.name] = df
-    base = like.classified if like is not None else None
-    return BuiltModel(classified=base, **tables)
-
-
-def build_star_schema(
-    spark: SparkSession,
-    raw: RawTables,
-    out_dir: str,
-    start: dt.date = mdl.DEFAULT_START,
-    end: dt.date = mdl.DEFAULT_END,
-    run_ts: dt.datetime | None = None,
-    fail_on_error: bool = False,
-) -> tuple[BuiltModel, dict[str, DataFrame]]:
-    """Build, write and check the star schema; returns the stored model and its checks.
-
-    The key, foreign-key and reconciliation checks run over the stored tables and
-    are written beside them (``checks/<name>``); with ``fail_on_error`` a failed key
-    or reconciliation verdict raises.
+)
+
+
+class StarSchema:
+    """The tables of the star schema of ``raw`` under ``path``, one Parquet folder each.
+
+    ``version`` names the state of the extracts. Tables stored for the same version are
+    read, others are built and replace what is there; a table that a stopped run left
+    half-written counts as missing. Without a version every table is built anew.
+    One session at a time may build under a path.
     """
-    from ..operators import validation
-
-    built = build_tables(spark, raw, start, end, run_ts)
-    write_model(built, out_dir)
-    stored = read_model(spark, out_dir, like=built)
-    stored.classified = built.classified
-    checks = {
-        "key_check": validation.key_check(stored),
-        "foreign_key_check": validation.foreign_key_check(stored),
-        "reconcile_model": validation.reconcile_model(stored),
-    }
-    for name, df in checks.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/checks/{name}")
-    checks = {name: spark.read.parquet(f"{out_dir}/checks/{name}") for name in checks}
-    if fail_on_error:
-        bad_keys = checks["key_check"].where(F.col("verdict") == "FAIL").count()
-        bad_recon = checks["reconcile_model"].where(F.col("verdict") == "FAIL").count()
-        if bad_keys or bad_recon:
-            raise RuntimeError(f"model checks failed: {bad_keys} key checks, {bad_recon} reconciliation checks")
-    return stored, checks
-
-
-def staged(raw: RawTables) -> DataFrame:
-    """Distinct staged raw lines (for counts that need only the staging step)."""
-    return stage_order_lines(raw.order_lines)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: RawTables,
+        path: str,
+        start: dt.date = mdl.DEFAULT_START,
+        end: dt.date = mdl.DEFAULT_END,
+        run_ts: dt.datetime | None = None,
+        version: str | None = None,
+    ):
+        self.spark, self.raw, self.path = spark, raw, path
+        self.start, self.end, self.run_ts = start, end, run_ts
+        self.version = version or uuid.uuid4().hex
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        """Table ``name`` with its declared types, built and written if it is not there yet.
+
+        A one-row table beside it, written last, holds its version and schema.
+        """
+        label = f"{self.path}/complete/{name}"
+        try:
+            stored = self.spark.read.schema("version string, schema string").parquet(label).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = None
+        if stored and stored["version"] == self.version:
+            schema = T.StructType.fromJson(json.loads(stored["schema"]))
+        else:
+            table = build()
+            schema = table.schema
+            writer = table.write.mode("overwrite")
+            (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.path}/{name}")
+            self.spark.range(1).select(
+                F.lit(self.version).alias("version"), F.lit(schema.json()).alias("schema")
+            ).coalesce(1).write.mode("overwrite").parquet(label)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+
+    def _clean(self) -> DataFrame:
+        return clean_lines(parse_order_lines(self.staged))
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        """Every distinct raw line with the reason that rejects it, if any."""
+        return self._stored("staged", lambda: distinct_order_lines(self.raw.order_lines))
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return self._stored("rejected", lambda: rejected_lines(self.raw.order_lines, self.run_ts))
+
+    @cached_property
+    def orders_clean(self) -> DataFrame:
+        return self._stored("orders_clean", lambda: with_line_key(self._clean()))
+
+    @cached_property
+    def returns_clean(self) -> DataFrame:
+        return self._stored("returns_clean", lambda: clean_returns(self.raw.returns))
+
+    @cached_property
+    def region_map(self) -> DataFrame:
+        return self._stored("region_map", lambda: self.raw.crosswalk)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._stored(f"dim_date_{self.start}_{self.end}", lambda: mdl.dim_date(self.spark, self.start, self.end))
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._stored("dim_customer", lambda: mdl.dim_customer(self._clean()))
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self._stored("dim_product", lambda: mdl.dim_product(self._clean()))
+
+    @cached_property
+    def dim_geography(self) -> DataFrame:
+        return self._stored("dim_geography", lambda: mdl.dim_geography(self._clean()))
+
+    @cached_property
+    def fact_order_line(self) -> DataFrame:
+        return self._stored(
+            "fact_order_line",
+            lambda: mdl.fact_order_line(
+                self.orders_clean, self.dim_customer, self.dim_product, self.dim_geography, self.returns_clean
+            ),
+            partition_by="year",
+        )
+
+    @cached_property
+    def fact_return(self) -> DataFrame:
+        return self._stored("fact_return", lambda: mdl.fact_return(self.fact_order_line, self.returns_clean))
+
+    @cached_property
+    def fact_target(self) -> DataFrame:
+        return self._stored("fact_target", lambda: mdl.fact_target(self.raw.targets, self.raw.crosswalk))
+
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """Clean lines widened with what analyses group by, so that these join nothing."""
+        return self._stored(
+            "sales_lines", lambda: mdl.analysis_lines(self._clean(), self.returns_clean), partition_by="year"
+        )
+
+    @cached_property
+    def checks(self) -> dict[str, DataFrame]:
+        """The key, foreign-key and reconciliation checks of the stored tables."""
+        found = {
+            "key_check": validation.key_check, "foreign_key_check": validation.foreign_key_check,
+            "reconcile_model": validation.reconcile_model,
+        }
+        return {name: self._stored(f"checks/{name}", lambda check=check: check(self).coalesce(1)) for name, check in found.items()}
+
+    def store(self, *names: str) -> None:
+        """Build and write the named tables that are not there yet."""
+        for name in names:
+            getattr(self, name)
+
+    def build(self, fail_on_error: bool = False) -> StarSchema:
+        """Store and check all tables; with ``fail_on_error`` a failed key or reconciliation
+        verdict raises."""
+        self.store(*TABLES)
+        failed = {name: self.checks[name].where("verdict = 'FAIL'").count() for name in ("key_check", "reconcile_model")}
+        if fail_on_error and any(failed.values()):
+            raise RuntimeError(f"model checks failed: {failed}")
+        return self
+
+
+def star_schema(
+    spark: SparkSession, data_dir: str, start: dt.date = mdl.DEFAULT_START, end: dt.date = mdl.DEFAULT_END
+) -> StarSchema:
+    """The star schema of the extracts in ``data_dir``, stored in a folder of its own under the
+    session's shared folder and rebuilt when an extract changes."""
+    raw = RawTables.load(spark, data_dir)
+    path = f"{shared_dir(spark)}/star-schema-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return StarSchema(spark, raw, path, start, end, version=f"{__version__}:{files_version(spark, data_dir)}")

@@ -13,11 +13,10 @@ from ..operators import (
 )
 from ..operators import model as mdl
 from ..operators.model import FACT_LINE_COLUMNS
-from ..session import checkpoint_dir
 from ..sources.raw import RawTables
-from .analysis import load_model, model_from_raw, model_from_tables
-from .build import BuiltModel, build_tables
-from .build import build_star_schema as build_star_schema_tables
+from . import report
+from .analysis import load_model
+from .build import star_schema
 
 # Sales performance
 
@@ -360,7 +359,7 @@ def target_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_unit_repairs(load_model(spark, data_dir).targets)
+    return targets.target_unit_repairs(star_schema(spark, data_dir).fact_target)
 
 
 def target_measures_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,64 +397,60 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables.load(spark, data_dir)
 
 
-def _built(spark: SparkSession, data_dir: str) -> BuiltModel:
-    return build_tables(spark, _raw(spark, data_dir))
-
-
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, write (overwrite) and check the star schema under the session's checkpoint
-    folder; returns the stored line fact."""
-    out = f"{checkpoint_dir(spark)}/star_schema"
-    stored, _ = build_star_schema_tables(spark, _raw(spark, data_dir), out)
-    return stored.fact_order_line.select(*FACT_LINE_COLUMNS)
+    """Build, write and check the whole star schema; returns the stored line fact. Tables
+    that are stored for the same extracts already stay, half-written ones are replaced."""
+    return star_schema(spark, data_dir).build().fact_order_line.select(*FACT_LINE_COLUMNS)
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built(spark, data_dir).orders_clean
+    """The clean lines; the rejected ones are stored in the quarantine in the same run."""
+    schema = star_schema(spark, data_dir)
+    schema.store("rejected", "orders_clean")
+    return schema.orders_clean
 
 
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built(spark, data_dir).rejected
+    return star_schema(spark, data_dir).rejected
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
-    return cleaning.reject_summary(b.rejected, b.classified)
+    b = star_schema(spark, data_dir)
+    return cleaning.reject_summary(b.rejected, b.staged)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
-    return cleaning.cleaning_audit(b.classified, cleaning.clean_lines(b.classified), b.returns_clean)
+    b = star_schema(spark, data_dir)
+    return cleaning.cleaning_audit(b.staged, b.orders_clean, b.returns_clean)
 
 
 def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_returns(_raw(spark, data_dir).returns)
+    return star_schema(spark, data_dir).returns_clean
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built(spark, data_dir).dim_customer
+    return star_schema(spark, data_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built(spark, data_dir).dim_product
+    return star_schema(spark, data_dir).dim_product
 
 
 def dim_product_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
+    b = star_schema(spark, data_dir)
     return mdl.dim_product_latest(b.orders_clean)
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built(spark, data_dir).dim_geography
+    return star_schema(spark, data_dir).dim_geography
 
 
 def fact_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _built(spark, data_dir).fact_return
+    return star_schema(spark, data_dir).fact_return
 
 
 def fact_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return mdl.fact_target(raw.targets, raw.crosswalk)
+    return star_schema(spark, data_dir).fact_target
 
 
 def unmapped_region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,38 +462,38 @@ def unmapped_region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.key_check(_built(spark, data_dir))
+    return validation.key_check(star_schema(spark, data_dir))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.foreign_key_check(_built(spark, data_dir))
+    return validation.foreign_key_check(star_schema(spark, data_dir))
 
 
 def calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
+    b = star_schema(spark, data_dir)
     return validation.calendar_check(b.dim_date, b.orders_clean)
 
 
 def reconcile_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.reconcile_model(_built(spark, data_dir))
+    return validation.reconcile_model(star_schema(spark, data_dir))
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
+    b = star_schema(spark, data_dir)
     return validation.control_totals(b.fact_order_line, b.fact_return)
 
 
 def fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
+    b = star_schema(spark, data_dir)
     return validation.fanout_check(b.fact_order_line, b.returns_clean, b.fact_return)
 
 
 def gate_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.gate_values(_built(spark, data_dir))
+    return validation.gate_values(star_schema(spark, data_dir))
 
 
 def additivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _built(spark, data_dir)
+    b = star_schema(spark, data_dir)
     return validation.additivity_check(b.fact_order_line, b.dim_geography, b.dim_product)
 
 
@@ -592,18 +587,13 @@ def target_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_filtered_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return measures.role_filtered_scorecard(model_from_raw(spark, raw), raw.user_regions)
+    return measures.role_filtered_scorecard(load_model(spark, data_dir), _raw(spark, data_dir).user_regions)
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the model, load it back with its declared types, and compute
-    the data behind every visual of the four report pages (see ``plans.report``)."""
-    from .report import refresh
-
-    out = f"{checkpoint_dir(spark)}/report_model"
-    stored, _ = build_star_schema_tables(spark, _raw(spark, data_dir), out)
-    return refresh(spark, model_from_tables(spark, stored), _raw(spark, data_dir).user_regions)
+    """Bring the stored model up to date and compute the data behind every visual of the
+    four report pages (see ``plans.report``)."""
+    return report.refresh(spark, load_model(spark, data_dir), _raw(spark, data_dir).user_regions)
 
 
 def profit_change_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-checkpoint-"))
         return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for reliable checkpoints")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for tables that outlive a session: the one that ``spark.checkpoint.dir``
+    names, or the session's own in local mode without that setting."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")

@@ -83,6 +83,15 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "pa
     return read_raw_parquet(spark, f"{data_dir}/{name}.parquet", schema)
 
 
+def files_version(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and modification times of the extracts' files in ``data_dir``."""
+    paths = [f"{data_dir}/{name}.parquet" for name in RAW_SCHEMAS if name != "user_regions"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return ":".join(map(str, files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    ).first()))
+
+
 @dataclass
 class RawTables:
     """The raw extracts one build reads."""
