@@ -123,8 +123,6 @@ def fit_weights(
     pairs = [(r, s) for r in rows for s in swapped(r, swaps)]
     before, after = _Rows([p[0] for p in pairs], n_features), _Rows([p[1] for p in pairs], n_features)
     share = np.full(x.n, 1 / x.n)
-    weights, bias = np.zeros(n_features), 0.0
-    ahead, ahead_bias, t = weights, bias, 1.0
     step = 1 / _curvature(x, share, before, after, penalty / max(1, len(pairs)))
 
     weights, bias = np.zeros(n_features), 0.0
