@@ -121,19 +121,23 @@ def duplicate_summary(versions: DataFrame) -> DataFrame:
 def column_profile(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column: rows, NULLs, blanks, distinct non-NULL values, text min and max.
 
-    Counts, minima and maxima come from one partial aggregate of the unpivoted
-    table; distinct values are deduplicated as (column, value) pairs and counted
-    separately, so no distinct-aggregate rewrite doubles the unpivoted rows.
+    Counts, minima and maxima come from one ungrouped aggregate, which sorts nothing;
+    only distinct values are looked for as (column, value) pairs.
     """
     cols = columns or ORDER_BUSINESS_COLUMNS
-    v = F.col("value")
-    long = _long(lines, cols)
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("total_rows"), count_if(v.isNull()).alias("null_count"),
-        count_if(v.isNotNull() & (strip(v) == "")).alias("blank_count"),
-        F.min(v).alias("min_value"), F.max(v).alias("max_value"),
+    wide = lines.agg(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("total_rows"), count_if(F.col(c).isNull()).alias("null_count"),
+            count_if(F.col(c).isNotNull() & (strip(c) == "")).alias("blank_count"),
+            F.min(c).alias("min_value"), F.max(c).alias("max_value"),
+        ).alias(c)
+        for c in cols
+    ])
+    stats = wide.select(F.inline(F.array(*cols)))
+    distinct = (
+        _long(lines, cols).where(F.col("value").isNotNull()).distinct()
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     )
-    distinct = long.where(v.isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     return stats.join(distinct, "column_name", "left").select(
         "column_name", "total_rows", "null_count", "blank_count",
         F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"), "min_value", "max_value",
