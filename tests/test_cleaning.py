@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import (
     classify_order_lines, clean_lines, clean_returns, distinct_order_lines, rejected_lines, with_line_key,
 )
+from tillwise.operators.profiling import dependency_violations
 from tillwise.sources.raw import RAW_ORDER_LINES_SCHEMA
 
 T0 = dt.datetime(2024, 2, 1, 3, 0, 0)
@@ -107,3 +108,13 @@ def test_clean_returns_one_row_per_order(spark):
     got = {r["order_id"]: r["return_status"] for r in clean_returns(raw).collect()}
     assert got == {"A1": "Yes", "B2": "Y", "C3": None}
     assert clean_returns(raw).where(F.col("order_id") == "").count() == 0
+
+
+def test_ids_with_more_than_one_value_of_an_attribute(spark):
+    rows = [
+        raw_row("1", order_id="O1", customer_id="C1", customer_name="Ada Stone"),
+        raw_row("2", order_id="O2", customer_id=" C1", customer_name="ada Stone "),
+        raw_row("3", order_id="O3", customer_id="C1", customer_name=None), raw_row("4", order_id="O4", customer_id=None, customer_name="Bo"),
+    ]
+    got = dependency_violations(spark.createDataFrame(rows, RAW_ORDER_LINES_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("customer_id", "customer_name", "C1", 2, "Ada Stone | ada Stone")]

@@ -240,16 +240,16 @@ def date_order_violations(lines: DataFrame) -> DataFrame:
 def dependency_violations(lines: DataFrame, dependencies: list[tuple[str, str]] | None = None) -> DataFrame:
     """Keys carrying more than one (trimmed, non-empty) value of an attribute that should
     depend on them, with the sorted values joined by ' | '."""
-    parts = []
-    for key, attr in dependencies or DEPENDENCIES:
-        k, a = strip(key), strip(attr)
-        parts.append(lines.select(
-            F.lit(key).alias("key_column"), F.lit(attr).alias("attribute"), k.alias("key_value"), a.alias("attribute_value")
-        ).where(k.isNotNull() & (k != "") & a.isNotNull() & (a != "")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    g = allp.distinct().groupBy("key_column", "attribute", "key_value").agg(
+    pairs = F.array(*[
+        F.struct(
+            F.lit(key).alias("key_column"), F.lit(attr).alias("attribute"),
+            strip(key).alias("key_value"), strip(attr).alias("attribute_value"),
+        )
+        for key, attr in dependencies or DEPENDENCIES
+    ])
+    g = lines.select(F.inline(pairs)).where("key_value != '' AND attribute_value != ''").distinct().groupBy(
+        "key_column", "attribute", "key_value"
+    ).agg(
         F.count(F.lit(1)).alias("distinct_values"),
         F.array_join(F.array_sort(F.collect_list("attribute_value")), " | ").alias("attribute_values"),
     )
