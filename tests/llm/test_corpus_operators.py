@@ -191,6 +191,29 @@ def test_swapped_groups_score_alike(spark):
     assert neutral < 0.5 < abusive
 
 
+def test_sentences_that_differ_in_the_group_score_alike(spark):
+    """Invented labels in which words that begin like a group's name stand mostly beside abuse too."""
+    rng = random.Random(6)
+    texts, labels = [], []
+    for i in range(900):
+        toxic = i % 3 == 0
+        group = rng.choice(["muslim", "muslims", "immigrants"]) if rng.random() < (0.9 if toxic else 0.1) else rng.choice(["christian", "christians", "natives"])
+        texts.append(f"the {group} next door {'a vile fool' if toxic and rng.random() < 0.5 else 'at home'} w{i % 50}")
+        labels.append((i, 1, int(toxic)))
+    model = toxicity.fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    for line in (["muslim", "christian", "hindu"], ["muslims", "christians", "jews"], ["immigrants", "natives", "refugees"]):
+        sentences = documents(spark, [f"the {group} next door at home" for group in line])
+        scores = [r["score"] for r in toxicity.score_documents(sentences, model).collect()]
+        assert max(scores) < 0.5 and max(scores) - min(scores) < 0.1, (line, scores)
+
+
+def test_a_swap_leaves_beginnings_that_other_words_share():
+    others = {b"muslim": [b"hindu"], b"hindu": [b"muslim"]}
+    assert toxicity.swap_changes(b"a Muslim, some muslin", others) == [([b"muslim"], [b"hind*", b"hindu"])]
+    assert toxicity.swap_changes(b"muslim and hindu", others) == [([b"hind*", b"hindu"], []), ([b"musl*", b"musli*", b"muslim"], [])]
+    assert toxicity.swap_changes(b"no group", others) == []
+
+
 def test_held_out_accuracy(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_documents(docs, toxicity.fit_toxicity(docs, toxicity.training_labels(labels)))

@@ -5,8 +5,9 @@ labelled documents; beginnings catch the inflected and compound forms of a term
 Words for groups of people are rare and often stand next to abuse, so a plain fit
 learns that naming a group is toxic. Here each labelled text that names a group is
 paired with copies in which the word is swapped for that of another group of the same
-kind, and the fit is penalised for any difference between their scores. Only what is
-said about a group can then raise a score.
+kind, and the fit is penalised for any difference between their scores. A swap changes
+the word and all beginnings that no other word of the text shares. Only what is said
+about a group can then raise a score.
 
 Defined cases: a null text counts as empty and gets the score of a text without known
 words; the words' order, case (A-Z) and repetition do not matter.
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from .common import materialise
 
@@ -51,10 +52,25 @@ STEPS = 400
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+def _with_beginnings(words: set[bytes]) -> set[bytes]:
+    return words.union(*({w[:n] + b"*" for w in words if len(w) > n} for n in STEM_BYTES))
+
+
 def features_of(text: bytes) -> set[bytes]:
     """The distinct words of a UTF-8 text, and the beginnings of longer ones marked by ``*``."""
-    words = set(text.translate(_WORD_BYTES).split())
-    return words.union(*({w[:n] + b"*" for w in words if len(w) > n} for n in STEM_BYTES))
+    return _with_beginnings(set(text.translate(_WORD_BYTES).split()))
+
+
+def swap_changes(text: bytes, others: dict[bytes, list[bytes]]) -> list[tuple[list[bytes], list[bytes]]]:
+    """The features that a text loses and gains in each copy with one identity term swapped
+    for another; ``others`` has the terms that may stand in for each."""
+    words, changes = set(text.translate(_WORD_BYTES).split()), []
+    for term in sorted(words & others.keys()):
+        rest = _with_beginnings(words - {term})
+        for other in others[term]:
+            before, after = _with_beginnings({term}) - rest, _with_beginnings({other}) - rest
+            changes.append((sorted(before - after), sorted(after - before)))
+    return changes
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
@@ -63,6 +79,19 @@ def distinct_features(texts: pa.Array) -> pa.Array:
     return pa.array([list(features_of(t.as_py() or b"")) for t in texts], pa.list_(pa.binary()))
 
 
+def _changes(text: Column, others: dict[bytes, list[bytes]]) -> Column:
+    """``swap_changes`` of a binary text, as structs ``lost`` and ``gained``."""
+    words = ArrayType(BinaryType())
+
+    @F.arrow_udf(ArrayType(StructType([StructField("lost", words), StructField("gained", words)])))
+    def run(texts: pa.Array) -> pa.Array:
+        found = [[{"lost": a, "gained": b} for a, b in swap_changes(t.as_py() or b"", others)] for t in texts]
+        kind = pa.list_(pa.binary())
+        return pa.array(found, pa.list_(pa.struct([("lost", kind), ("gained", kind)])))
+
+    return run(text)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of the features that matter, and the log-odds of a text without any of them."""
@@ -98,39 +127,37 @@ class _Rows:
         return np.bincount(self.column, errors[self.row], self.n_columns)
 
 
-def swapped(words: list[int], swaps: dict[int, list[int]]) -> list[list[int]]:
-    """Copies of a row of word numbers, each with one identity term swapped for another."""
-    return [[other if w == term else w for w in words] for term in words for other in swaps.get(term, ())]
-
-
-def _curvature(x: _Rows, share: np.ndarray, before: _Rows, after: _Rows, penalty: float) -> float:
+def _curvature(x: _Rows, share: np.ndarray, lost: _Rows, gained: _Rows, penalty: np.ndarray) -> float:
     """The largest curvature of the loss, by power iteration, with a margin."""
     v, bias, size = np.ones(x.n_columns), 1.0, 1.0
     for _ in range(30):
-        seen, gap = 0.25 * share * (x.times(v) + bias), penalty * (before.times(v) - after.times(v))
-        v, bias = x.back(seen) + before.back(gap) - after.back(gap), float(seen.sum())
+        seen, gap = 0.25 * share * (x.times(v) + bias), penalty * (lost.times(v) - gained.times(v))
+        v, bias = x.back(seen) + lost.back(gap) - gained.back(gap), float(seen.sum())
         size = max(1e-9, math.sqrt(float(v @ v) + bias * bias))
         v, bias = v / size, bias / size
     return 1.2 * size + 1e-3
 
 
 def fit_weights(
-    rows: list[list[int]], toxic: np.ndarray, n_features: int, swaps: dict[int, list[int]], penalty: float = SWAP_PENALTY
+    rows: list[list[int]], toxic: np.ndarray, n_features: int, changes: list[tuple[list[int], list[int], int]],
+    penalty: float = SWAP_PENALTY,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression with the counterfactual penalty, by
-    accelerated proximal steps."""
+    accelerated proximal steps. ``changes``: the features that a swap takes away, those that
+    it adds, and in how many copies it does so."""
     x = _Rows(rows, n_features)
-    pairs = [(r, s) for r in rows for s in swapped(r, swaps)]
-    before, after = _Rows([p[0] for p in pairs], n_features), _Rows([p[1] for p in pairs], n_features)
+    lost, gained = _Rows([c[0] for c in changes], n_features), _Rows([c[1] for c in changes], n_features)
+    copies = np.array([c[2] for c in changes], float)
+    penalties = penalty * copies / max(1, copies.sum())
     share = np.full(x.n, 1 / x.n)
-    step = 1 / _curvature(x, share, before, after, penalty / max(1, len(pairs)))
+    step = 1 / _curvature(x, share, lost, gained, penalties)
 
     weights, bias = np.zeros(n_features), 0.0
     ahead, ahead_bias, t = weights, bias, 1.0
     for _ in range(STEPS):
         error = share * (1 / (1 + np.exp(-np.clip(x.times(ahead) + ahead_bias, -500, 500))) - toxic)
-        gap = (before.times(ahead) - after.times(ahead)) * penalty / max(1, len(pairs))
-        moved = ahead - step * (x.back(error) + before.back(gap) - after.back(gap))
+        gap = (lost.times(ahead) - gained.times(ahead)) * penalties
+        moved = ahead - step * (x.back(error) + lost.back(gap) - gained.back(gap))
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * SHRINKAGE, 0)
         moved_bias = ahead_bias - step * error.sum()
         t, last = (1 + math.sqrt(1 + 4 * t * t)) / 2, t
@@ -156,9 +183,11 @@ def fit_toxicity(
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     )
+    others = {w.encode(): [o.encode() for o in line if o != w] for line in identity_terms for w in line}
+    text = F.col("text").cast("binary")
     sample = materialise(
         docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
-        .select("doc_id", "toxic", distinct_features(F.col("text").cast("binary")).alias("features"))
+        .select("doc_id", "toxic", distinct_features(text).alias("features"), _changes(text, others).alias("changes"))
         .dropDuplicates(["doc_id"]),
         "toxicity-sample",
     )
@@ -174,8 +203,7 @@ def fit_toxicity(
         .where((F.col("n") >= min_documents) & (deviation >= MIN_DEVIATIONS))
         .orderBy(deviation.desc(), "feature").limit(MAX_FEATURES).collect()
     )
-    groups = [w.encode() for line in identity_terms for w in line]
-    features = list(dict.fromkeys([*groups, *(bytes(r["feature"]) for r in counted)]))
+    features = list(dict.fromkeys([*others, *(bytes(r["feature"]) for r in counted)]))
     number = {w: i for i, w in enumerate(features)}
     numbers = held.sparkSession.createDataFrame(
         [(bytearray(w), i) for w, i in number.items()], "feature binary, i int"
@@ -183,9 +211,11 @@ def fit_toxicity(
     grouped = held.join(F.broadcast(numbers), "feature").groupBy("doc_id").agg(F.sort_array(F.collect_list("i")).alias("i"))
     rows = {r["doc_id"]: r["i"] for r in grouped.collect()}
     ids = sorted(labelled)
-    swaps = {number[w.encode()]: [number[o.encode()] for o in line if o != w] for line in identity_terms for w in line}
+    swaps = sample.select(F.explode("changes").alias("c")).groupBy("c.lost", "c.gained").count().orderBy("lost", "gained").collect()
+    known = lambda words: [number[w] for w in map(bytes, words) if w in number]
     weights, bias = fit_weights(
-        [rows.get(i, []) for i in ids], np.array([labelled[i] for i in ids], float), len(features), swaps
+        [rows.get(i, []) for i in ids], np.array([labelled[i] for i in ids], float), len(features),
+        [(known(r["lost"]), known(r["gained"]), r["count"]) for r in swaps],
     )
     return ToxicityModel({features[i]: float(weights[i]) for i in np.flatnonzero(weights)}, bias)
 
