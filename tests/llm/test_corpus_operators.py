@@ -3,12 +3,14 @@
 import hashlib
 import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer as Library
 
-from tillwise.llm import bpe, decontaminate, quality, secrets, shards, simhash, token_shards, topk, toxicity, url_filter
+from tillwise.llm import bpe, decontaminate, quality, queries, secrets, shards, simhash, token_shards, topk, toxicity, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 KEY = "AKIA" + "ABCDEFGH12345678"
@@ -156,6 +158,17 @@ def test_token_shards_read_back_in_order(spark, tmp_path):
         assert sorted(token_shards.feistel_slots(np.arange(n), n, 7)) == list(range(n))
 
 
+def test_stored_records_lie_where_their_rows_say(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards.stored_sequences, "__defaults__", (token_shards.KEY, 32, 100))
+    documents(spark, [f"document {i} " + "word " * (i * 7) for i in range(40)] + [None]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.training_order(spark, str(tmp_path)).collect()
+    assert [r["slot"] for r in rows] == list(range(len(rows))) and {r["doc_id"] for r in rows} == set(range(41))
+    files = {r["file"]: Path(urlparse(r["file"]).path).read_bytes() for r in rows}
+    assert len(files) == len({r["shard"] for r in rows}) > 1 and sum(map(len, files.values())) == 65 * len(rows)
+    assert all(files[r["file"]][r["byte_offset"] :][:64] == bytes(r["ids"]) for r in rows)
+    assert token_shards.stored_sequences(empty(spark), bpe.Tokenizer(spark)).count() == 0
+
+
 def test_urls_by_longest_rule_and_exact_blocklist(spark):
     urls = [
         None, "no scheme", "http://EXAMPLE.org/en/12?x", "https://a.example.org/es/", "http://example.org", "ftp://x.com/de/1#a",

@@ -13,12 +13,15 @@ sequences are filled up with the end token and ``n_tokens`` says how many ids ar
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from ..session import checkpoint_dir
 from .bpe import Tokenizer
 from .common import materialise
 
@@ -86,14 +89,11 @@ def numbered_sequences(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQU
     return written.join(F.broadcast(offsets), "task").withColumn("number", F.col("row") + F.col("offset")).drop("task", "row", "offset")
 
 
-def training_order(
+def placed_sequences(
     docs: DataFrame, tokenizer: Tokenizer, key: int = KEY, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
 ) -> DataFrame:
-    """Every sequence at its place in training order: ``slot``, ``shard``, ``byte_offset`` in the
-    shard, ``doc_id``, ``part``, ``n_tokens``, ``ids`` (``length`` little-endian uint16).
-
-    The rows are range-partitioned and sorted by slot.
-    """
+    """Every sequence with its place in training order: ``slot``, ``shard``, ``byte_offset`` in the
+    shard, ``doc_id``, ``part``, ``n_tokens``, ``ids`` (``length`` little-endian uint16)."""
     sequences = numbered_sequences(docs, tokenizer, length)
     n = sequences.count()
 
@@ -101,14 +101,33 @@ def training_order(
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(feistel_slots(numbers.to_numpy(zero_copy_only=False), n, key))
 
-    return (
-        sequences.withColumn("slot", slot("number"))
-        .select(
-            "slot", F.expr(f"slot div {shard_sequences}").alias("shard"),
-            (F.col("slot") % shard_sequences * (2 * length + 1)).alias("byte_offset"), "doc_id", "part", "n_tokens", "ids",
-        )
-        .repartitionByRange("slot").sortWithinPartitions("slot")
+    return sequences.withColumn("slot", slot("number")).select(
+        "slot", F.expr(f"slot div {shard_sequences}").alias("shard"),
+        (F.col("slot") % shard_sequences * (2 * length + 1)).alias("byte_offset"), "doc_id", "part", "n_tokens", "ids",
+    )
+
+
+def training_order(
+    docs: DataFrame, tokenizer: Tokenizer, key: int = KEY, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+) -> DataFrame:
+    """``placed_sequences``, range-partitioned and sorted by slot."""
+    placed = placed_sequences(docs, tokenizer, key, length, shard_sequences)
+    return placed.repartitionByRange("slot").sortWithinPartitions("slot")
+
+
+def stored_sequences(
+    docs: DataFrame, tokenizer: Tokenizer, key: int = KEY, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+) -> DataFrame:
+    """Write all shards under the session's shared checkpoint folder and return the
+    ``training_order`` with the ``file`` that holds each record at its ``byte_offset``."""
+    placed = placed_sequences(docs, tokenizer, key, length, shard_sequences)
+    path = f"{checkpoint_dir(docs.sparkSession)}/token-shards-{uuid.uuid4().hex}"
+    write_shards(placed, path)
+    files = docs.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("long").alias("shard"), F.col("path").alias("file")
     )
+    stored = placed.join(F.broadcast(files), "shard", "left").select(*placed.columns, "file")
+    return stored.repartitionByRange("slot").sortWithinPartitions("slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
@@ -121,7 +140,7 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     (
         ordered.select("shard", "slot", F.col("ids").cast("string").alias("value"))
         .repartition("shard").sortWithinPartitions("shard", "slot").select("shard", "value")
-        .write.partitionBy("shard").text(path)
+        .write.option("maxRecordsPerFile", 0).partitionBy("shard").text(path)
     )
 
 
