@@ -97,6 +97,14 @@ def test_neighbours_on_the_curve_are_neighbours_in_space(spark):
     assert all(sum(abs(a - b) for a, b in zip(p[1:], q[1:])) == 1 for p, q in zip(rows, rows[1:]))
 
 
+def test_texts_that_begin_alike_lie_in_cells_of_their_own(spark):
+    names = [f"https://site{i}.example" for i in range(8)]
+    rows = spark.createDataFrame([(n,) for n in [*names * 5, *names[:1] * 9, None]], "site string")
+    placed = shards.add_curve(rows, ("site",), 5).distinct().orderBy("site").collect()
+    assert [r["site"] for r in placed] == [None, *names]
+    assert [r["curve"] for r in placed] == [0, *range(8)]
+
+
 def test_top_k_by_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = np.repeat(rng.normal(size=(150, 8)), 2, axis=0).round(2)

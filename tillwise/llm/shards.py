@@ -21,19 +21,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..functions.ranking import row_number_global
+from ..functions.ranking import row_number_global, running_rank
 
 SHARDS = 16
 BITS = 5  # each column is cut into 2^BITS cells at most
 METADATA = ("source", "lang", "doc_id")
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A column's value as a double that keeps its order; of text, the first six bytes."""
-    if not isinstance(df.schema[name].dataType, StringType):
-        return F.col(name).cast("double")
-    head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _text_cuts(df: DataFrame, name: str, cells: int) -> list[bytes]:
+    """The whole values that part a text column's rows, in byte order, into ``cells`` equal
+    runs, from the count of each distinct value."""
+    counts = df.select(F.col(name).cast("binary").alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_rank(counts, [F.col("value")], "rank", {"upto": "n"})
+    n = ranked.agg(F.max("upto")).first()[0] or 0
+    return [bytes(v) for v in ranked.agg(*[
+        F.min(F.when(F.col("upto") >= -(-i * n // cells), F.col("value"))).alias(f"c{i}") for i in range(1, cells)
+    ]).first() if v is not None]
+
+
+def _cuts(df: DataFrame, metadata: tuple[str, ...], cells: int) -> dict[str, list]:
+    """The values between the cells of each column, numbers as doubles and texts as bytes."""
+    texts = [c for c in metadata if isinstance(df.schema[c].dataType, StringType)]
+    numbers = [c for c in metadata if c not in texts]
+    shares = [i / cells for i in range(1, cells)]
+    found = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 10_000) for c in numbers]).first() if numbers else ()
+    return {c: _text_cuts(df, c, cells) for c in texts} | {c: cuts or [] for c, cuts in zip(numbers, found)}
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -82,13 +94,9 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
 
 def add_curve(df: DataFrame, metadata: tuple[str, ...] = METADATA, bits: int = BITS, name: str = "curve") -> DataFrame:
     """``df`` with each row's position on the Hilbert curve over its ``metadata`` cells."""
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = [_as_number(df, c) for c in metadata]
-    cuts = df.agg(*[F.percentile_approx(v, shares, 10_000).alias(f"c{i}") for i, v in enumerate(numbers)]).first()
-    cells = [
-        reduce(Column.__add__, [(v > cut).cast("int") for cut in sorted(set(cuts[i] or ()))], F.lit(0))
-        for i, v in enumerate(numbers)
-    ]
+    cuts = _cuts(df, metadata, 1 << bits)
+    value = lambda c: F.col(c).cast("binary" if isinstance(df.schema[c].dataType, StringType) else "double")
+    cells = [reduce(Column.__add__, [(value(c) > F.lit(cut)).cast("int") for cut in sorted(set(cuts[c]))], F.lit(0)) for c in metadata]
     cells = [F.coalesce(c, F.lit(0)) for c in cells]
     return df.withColumn(name, hilbert_index(cells, bits))
 
