@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, quality, secrets, shards, simhash, token_shards, topk, toxicity, url_filter
+from . import bpe, decontaminate, quality, secrets, shards, simhash, substrings, token_shards, topk, toxicity, url_filter, whitening
 from .common import read_table
 
 
@@ -63,3 +64,15 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document as fixed-size token records into shard files, in a keyed random
     training order, and return each record with its file and place."""
     return token_shards.stored_sequences(read_table(spark, data_dir, "documents"), bpe.Tokenizer(spark))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages that several documents share, or one repeats; return per document how
+    many words went and a digest of the rest."""
+    kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in whitened components, the sixteen strongest."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
