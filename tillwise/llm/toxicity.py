@@ -37,13 +37,25 @@ IDENTITY_TERMS = (
     ("immigrant", "refugee", "foreigner", "native"),
     ("immigrants", "refugees", "foreigners", "natives"),
     ("disabled", "deaf", "blind", "old", "young"),
+    # French, German and Spanish
+    ("femmes", "hommes", "filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "arabes", "africains", "européens"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "araber", "afrikaner", "europäer"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "árabes", "africanos", "europeos"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 
 SAMPLE_ROWS = 12_000  # labelled documents that the fit uses, chosen by a hash of their id
 STEM_BYTES = (4, 5, 6, 7)  # lengths of the word beginnings that are features beside whole words
 MIN_DOCUMENTS = 5  # sampled documents that must hold a feature
 MIN_DEVIATIONS = 5.0  # standard deviations by which toxic documents must hold it more or less often than chance
-MAX_FEATURES = 20_000  # of those, the most telling ones
 SWAP_PENALTY = 10.0
 SHRINKAGE = 1e-4
 STEPS = 400
@@ -139,17 +151,18 @@ def _curvature(x: _Rows, share: np.ndarray, lost: _Rows, gained: _Rows, penalty:
 
 
 def fit_weights(
-    rows: list[list[int]], toxic: np.ndarray, n_features: int, changes: list[tuple[list[int], list[int], int]],
-    penalty: float = SWAP_PENALTY,
+    rows: list[list[int]], toxic: np.ndarray, times: np.ndarray, n_features: int,
+    changes: list[tuple[list[int], list[int], int]], penalty: float = SWAP_PENALTY,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression with the counterfactual penalty, by
-    accelerated proximal steps. ``changes``: the features that a swap takes away, those that
-    it adds, and in how many copies it does so."""
+    accelerated proximal steps. ``times``: how many documents each row stands for.
+    ``changes``: the features that a swap takes away, those that it adds, and in how many
+    copies it does so."""
     x = _Rows(rows, n_features)
     lost, gained = _Rows([c[0] for c in changes], n_features), _Rows([c[1] for c in changes], n_features)
     copies = np.array([c[2] for c in changes], float)
     penalties = penalty * copies / max(1, copies.sum())
-    share = np.full(x.n, 1 / x.n)
+    share = times / times.sum()
     step = 1 / _curvature(x, share, lost, gained, penalties)
 
     weights, bias = np.zeros(n_features), 0.0
@@ -175,8 +188,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
 
-    At most ``sample_rows`` labelled documents are used. Spark counts in how many of them,
-    toxic and not, each feature occurs; the driver receives only the numbers of those kept.
+    At most ``sample_rows`` labelled documents are used; equal texts with equal labels become
+    one row that counts as many. Spark counts in how many documents, toxic and not, each
+    feature occurs; the driver receives only the numbers of those kept.
     Without labelled rows of both kinds every text scores 1 or 0 alike.
     """
     wanted = (
@@ -185,37 +199,38 @@ def fit_toxicity(
     )
     others = {w.encode(): [o.encode() for o in line if o != w] for line in identity_terms for w in line}
     text = F.col("text").cast("binary")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").dropDuplicates(["doc_id"])
     sample = materialise(
-        docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
-        .select("doc_id", "toxic", distinct_features(text).alias("features"), _changes(text, others).alias("changes"))
-        .dropDuplicates(["doc_id"]),
+        labelled.groupBy(text.alias("text"), "toxic").agg(F.count(F.lit(1)).alias("times"))
+        .select("toxic", "times", distinct_features("text").alias("features"), _changes(F.col("text"), others).alias("changes")),
         "toxicity-sample",
     )
-    labelled = {r["doc_id"]: int(r["toxic"]) for r in sample.select("doc_id", "toxic").collect()}
-    n_toxic = sum(labelled.values())
-    if n_toxic in (0, len(labelled)):
+    n_rows, n_toxic = sample.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum(F.col("toxic") * F.col("times")), F.lit(0))).first()
+    if n_toxic in (0, n_rows):
         return ToxicityModel({}, 500.0 if n_toxic else -500.0)
-    share = n_toxic / len(labelled)
-    held = sample.select("doc_id", "toxic", F.explode("features").alias("feature"))
-    deviation = F.expr(f"abs(k - n * {share}D) / sqrt(n * {share * (1 - share)}D)")
+    share = n_toxic / n_rows
     counted = (
-        held.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("k"))
-        .where((F.col("n") >= min_documents) & (deviation >= MIN_DEVIATIONS))
-        .orderBy(deviation.desc(), "feature").limit(MAX_FEATURES).collect()
+        sample.select("times", (F.col("toxic") * F.col("times")).alias("toxic_times"), F.explode("features").alias("feature"))
+        .groupBy("feature").agg(F.sum("times").alias("n"), F.sum("toxic_times").alias("k"))
+        .where((F.col("n") >= min_documents) & F.expr(f"abs(k - n * {share}D) >= {MIN_DEVIATIONS}D * sqrt(n * {share * (1 - share)}D)"))
+        .select("feature").orderBy("feature").collect()
     )
     features = list(dict.fromkeys([*others, *(bytes(r["feature"]) for r in counted)]))
     number = {w: i for i, w in enumerate(features)}
-    numbers = held.sparkSession.createDataFrame(
-        [(bytearray(w), i) for w, i in number.items()], "feature binary, i int"
+
+    @F.arrow_udf("array<int>")
+    def numbers(found: pa.Array) -> pa.Array:
+        return pa.array([sorted(number[w] for w in words if w in number) for words in found.to_pylist()], pa.list_(pa.int32()))
+
+    rows = sample.select(numbers("features").alias("known"), "toxic", "times").orderBy("known", "toxic").collect()
+    swaps = (
+        sample.select("times", F.explode("changes").alias("c")).groupBy("c.lost", "c.gained").agg(F.sum("times").alias("copies"))
+        .orderBy("lost", "gained").collect()
     )
-    grouped = held.join(F.broadcast(numbers), "feature").groupBy("doc_id").agg(F.sort_array(F.collect_list("i")).alias("i"))
-    rows = {r["doc_id"]: r["i"] for r in grouped.collect()}
-    ids = sorted(labelled)
-    swaps = sample.select(F.explode("changes").alias("c")).groupBy("c.lost", "c.gained").count().orderBy("lost", "gained").collect()
     known = lambda words: [number[w] for w in map(bytes, words) if w in number]
     weights, bias = fit_weights(
-        [rows.get(i, []) for i in ids], np.array([labelled[i] for i in ids], float), len(features),
-        [(known(r["lost"]), known(r["gained"]), r["count"]) for r in swaps],
+        [r["known"] for r in rows], np.array([r["toxic"] for r in rows], float), np.array([r["times"] for r in rows], float),
+        len(features), [(known(r["lost"]), known(r["gained"]), r["copies"]) for r in swaps],
     )
     return ToxicityModel({features[i]: float(weights[i]) for i in np.flatnonzero(weights)}, bias)
 
