@@ -35,6 +35,7 @@ LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_SPLIT = rf" ?[{LATIN}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\t-\r {LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 
 MEMO_ENTRIES = 300_000  # pieces in each of the two generations that a Python worker remembers
+SHORT = 64  # bytes of a piece whose prefixes are remembered across pieces
 NEVER = 1 << 60
 
 
@@ -73,6 +74,7 @@ class PrefixEncoder(dict):
                 self.formed[whole], self.parts[whole] = rank, pair
         self.matches = ahocorasick.Automaton()
         self.whole = {token_bytes[i].decode("latin-1"): i for i in vocab.values()}
+        self.length = {i: len(data) for data, i in self.whole.items()}
         for data, i in self.whole.items():
             self.matches.add_word(data, (i, len(data)))
         self.matches.make_automaton()
@@ -80,6 +82,7 @@ class PrefixEncoder(dict):
         self.latin_pieces = re.compile(LATIN_SPLIT).findall
         self.beyond_latin = re.compile(rf"[^\t-\r -~{LATIN}]").search
         self.known_pairs: dict[int, bool] = {}
+        self.last_tokens: dict[str, int] = {}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE over the joined bytes of two tokens yields just these two.
@@ -107,10 +110,36 @@ class PrefixEncoder(dict):
         self.known_pairs[left << 32 | right] = fits
         return fits
 
+    def last_token(self, prefix: str) -> int:
+        """The last token of a short prefix. Words that begin alike share the work: what a
+        prefix ends with does not depend on what follows it."""
+        whole, last_tokens = self.whole, self.last_tokens
+        if prefix in whole:
+            return whole[prefix]
+        for start in range(1, len(prefix)):
+            end = prefix[start:]
+            if end in whole:
+                before, token = prefix[:start], whole[end]
+                left = last_tokens[before] if before in last_tokens else self.last_token(before)
+                pair = left << 32 | token
+                if self.known_pairs[pair] if pair in self.known_pairs else self.compatible(left, token):
+                    break
+        last_tokens[prefix] = token
+        return token
+
     def encode_piece(self, piece: str) -> list[int]:
-        data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
+        data = piece if piece.isascii() else piece.encode("utf-8", "surrogatepass").decode("latin-1")
         if data in self.whole:
             return [self.whole[data]]
+        if len(data) <= SHORT:
+            if len(self.last_tokens) >= 2 * MEMO_ENTRIES:
+                self.last_tokens.clear()
+            ids, last_tokens, length = [], self.last_tokens, self.length
+            while data:
+                token = last_tokens[data] if data in last_tokens else self.last_token(data)
+                ids.append(token)
+                data = data[: -length[token]]
+            return ids[::-1]
         known, compatible = self.known_pairs.get, self.compatible
         last = [-1] * len(data)  # the last token of the prefix that ends at each byte
         start = [0] * len(data)
@@ -148,10 +177,10 @@ class PrefixEncoder(dict):
         """The ids of a text, four bytes each."""
         if self.special_split and any(s in text for s in self.special):
             parts = self.special_split.split(text)
-            return b"".join(
-                np.array([self.special[p]], "<u4").tobytes() if p in self.special else b"".join(map(self.__getitem__, self.pieces(p)))
-                for p in parts
-            )
+            return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.joined(p) for p in parts)
+        return self.joined(text)
+
+    def joined(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
 
@@ -161,11 +190,12 @@ def _encoder(tokenizer_json: bytes) -> PrefixEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def _decoder(tokenizer_json: bytes) -> dict[int, bytes]:
-    return _token_bytes(json.loads(tokenizer_json))
+def _decoder(tokenizer_json: bytes) -> list[bytes | None]:
+    known = _token_bytes(json.loads(tokenizer_json))
+    return [known.get(i) for i in range(max(known) + 1)]
 
 
-def decode_ids(ids: bytes, token_bytes: dict[int, bytes]) -> str:
+def decode_ids(ids: bytes, token_bytes: list[bytes | None]) -> str:
     """The text of little-endian uint32 ids; bytes that are no UTF-8 become U+FFFD."""
     return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
