@@ -52,7 +52,7 @@ def test_odd_rows_have_a_result_each(spark, make):
     assert kept.columns == docs.columns and kept.count() == (3 if n else 0)
     assert bpe.token_digests(docs, tokenizer).count() == n
     slots = [r["slot"] for r in token_shards.training_order(docs, tokenizer).collect()]
-    assert slots == list(range(len(slots))) and len(slots) >= n
+    assert slots == list(range(len(slots))) and bool(slots) == bool(n)
     assert toxicity.score_documents(docs, toxicity.fit_toxicity(docs, labels)).where("score BETWEEN 0 AND 1").count() == n
     assert quality.score_quality(docs, quality.fit_classifier(docs, labels), "source", "lang").where("score BETWEEN 0 AND 1").count() == n
 
@@ -112,6 +112,8 @@ def test_top_k_by_brute_force_with_ties(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = topk.top_k(df.where("vec_id % 100 = 0"), df, k=10, index_rows=64).orderBy("query_id", "rank").collect()
     whole = np.floor(vectors * 1024).astype(int)
+    none = spark.createDataFrame([(0, []), (1, [])], "vec_id long, embedding array<double>")
+    assert [tuple(r) for r in topk.top_k(none.where("vec_id = 0"), none).collect()] == [(0, 1, 1, 0)]
     expected = []
     for q in (0, 100, 200):
         scores = whole @ whole[q]
@@ -162,6 +164,17 @@ def test_token_shards_read_back_in_order(spark, tmp_path):
         (file,) = (tmp_path / "shards" / f"shard={shard}").glob("part-*")
         records = token_shards.read_records(file.read_bytes(), 32)
         assert [x.tobytes() for x in records] == [bytes(r["ids"]) for r in rows if r["shard"] == shard]
+    # Each task's sequences, one after the other, hold its documents whole and in order.
+    end = token_shards.END_TOKEN
+    placed = token_shards.placed_sequences(documents(spark, texts).coalesce(1), tokenizer, length=32, key=1)
+    by_first = sorted(placed.collect(), key=lambda r: (r["doc_ids"][0], r["doc_ids"][-1], -r["n_tokens"]))
+    assert sum(r["n_tokens"] for r in by_first) == sum(r["n_tokens"] + 1 for r in bpe.encode_documents(documents(spark, texts), tokenizer).collect())
+    assert all(r["n_tokens"] == 32 for r in by_first[:-1]) and {d for r in by_first for d in r["doc_ids"]} == set(range(40))
+    for r in by_first:
+        numbers = np.frombuffer(r["ids"], "<u2")[: r["n_tokens"]]
+        assert len(r["doc_ids"]) == (numbers[:-1] == end).sum() + 1
+    with pytest.raises(ValueError, match="70000"):
+        token_shards.as_record_ids(np.array([1, 70_000], "<u4").tobytes())
     for n in (1, 2, 3, 1000, 4097):
         assert sorted(token_shards.feistel_slots(np.arange(n), n, 7)) == list(range(n))
 
@@ -170,10 +183,10 @@ def test_stored_records_lie_where_their_rows_say(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_shards.stored_sequences, "__defaults__", (token_shards.KEY, 32, 100))
     documents(spark, [f"document {i} " + "word " * (i * 7) for i in range(40)] + [None]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = queries.training_order(spark, str(tmp_path)).collect()
-    assert [r["slot"] for r in rows] == list(range(len(rows))) and {r["doc_id"] for r in rows} == set(range(41))
+    assert [r["slot"] for r in rows] == list(range(len(rows))) and {d for r in rows for d in r["doc_ids"]} == set(range(41))
     files = {r["file"]: Path(urlparse(r["file"]).path).read_bytes() for r in rows}
     assert len(files) == len({r["shard"] for r in rows}) > 1 and sum(map(len, files.values())) == 65 * len(rows)
-    assert all(files[r["file"]][r["byte_offset"] :][:64] == bytes(r["ids"]) for r in rows)
+    assert all((np.frombuffer(files[r["file"]][r["byte_offset"] :][:64], "<u2")[: r["n_tokens"]] == token_shards.END_TOKEN).sum() <= len(r["doc_ids"]) for r in rows)
     assert token_shards.stored_sequences(empty(spark), bpe.Tokenizer(spark)).count() == 0
 
 

@@ -61,7 +61,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every document as fixed-size token records into shard files, in a keyed random
+    """Pack all documents into fixed-size token records in shard files, in a keyed random
     training order, and return each record with its file and place."""
     return token_shards.stored_sequences(read_table(spark, data_dir, "documents"), bpe.Tokenizer(spark))
 

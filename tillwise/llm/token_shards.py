@@ -1,29 +1,33 @@
 """Token ids as fixed-size records in training order.
 
-Every document's ids, closed by an end token, are cut into sequences of equal length. Each
+The ids of all documents, each closed by an end token, are packed back to back into
+sequences of equal length, so a sequence may hold several documents or part of one. Each
 sequence gets a global slot from a keyed Feistel permutation of the sequence numbers:
 a bijection that looks random, needs no sort by random keys and no stored order, and can be
 computed for any single sequence. Slots outside the range are permuted again until they
 fall inside (cycle-walking). Ranges of slots form shards; inside, record i starts at byte
 i * stride, so a reader streams a shard in order and resumes at any slot by seeking.
 
-Defined cases: a null or empty text gives one sequence with only the end token; short
-sequences are filled up with the end token and ``n_tokens`` says how many ids are real.
+Defined cases: a null or empty text gives only its end token. Each task fills its last
+sequence up with end tokens; ``n_tokens`` says how many ids are real. An id above 65,535
+does not fit a record and is an error.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from ..session import checkpoint_dir
 from .bpe import Tokenizer
-from .common import materialise
+from .common import numbered
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 1 << 16
@@ -52,49 +56,54 @@ def feistel_slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def cut_sequences(ids: np.ndarray, length: int, end: int = END_TOKEN) -> list[bytes]:
-    """Ids plus an end token as records of ``length`` little-endian uint16, filled up at the end."""
-    filled = np.full((len(ids) // length + 1) * length, end, "<u2")
-    filled[: len(ids)] = ids
-    return [r.tobytes() for r in filled.reshape(-1, length)]
+def as_record_ids(ids: bytes) -> np.ndarray:
+    """Four-byte ids as the two-byte ids of records."""
+    wide = np.frombuffer(ids, "<u4")
+    if len(wide) and wide.max() > 0xFFFF:
+        raise ValueError(f"token id {wide.max()} does not fit the two bytes that a record has for it")
+    return wide.astype("<u2")
 
 
-def numbered_sequences(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Encode all documents and cut them into sequences with a ``number`` without gaps from 0:
-    ``doc_id``, ``part`` (its place in the document), ``n_tokens`` and ``ids``.
-
-    Numbers follow the written table's partitions, whose sizes are all that is summed up.
-    """
-
+def _pack(tokenizer: Tokenizer, length: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sequences of ``length`` ids from the texts of a task, with the documents that each holds."""
     encoder = tokenizer.encoder
-
-    @F.arrow_udf(StructType([StructField("n", LongType()), StructField("ids", ArrayType(BinaryType()))]))
-    def cut(texts: pa.Array) -> pa.Array:
-        encode, sizes, records = encoder(), [], []
-        for text in texts:
-            ids = np.frombuffer(encode(text.as_py() or ""), "<u4")
-            sizes.append(len(ids) + 1)
-            records.append(cut_sequences(ids, length))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(records, pa.list_(pa.binary()))], ["n", "ids"])
-
-    cuts = docs.select("doc_id", cut("text").alias("all")).select("doc_id", "all.n", F.posexplode("all.ids").alias("part", "ids"))
-    written = materialise(
-        cuts.select("doc_id", "part", F.least(F.lit(length), F.col("n") - F.col("part") * length).cast("int").alias("n_tokens"), "ids")
-        .withColumn("row", F.monotonically_increasing_id()),
-        "sequences",
-    ).withColumn("task", F.shiftright("row", 33))
-    sizes = written.groupBy("task").agg(F.count(F.lit(1)).alias("size"))
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("task", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.shiftleft("task", 33)).alias("offset"))
-    return written.join(F.broadcast(offsets), "task").withColumn("number", F.col("row") + F.col("offset")).drop("task", "row", "offset")
+    close = np.array([end], "<u2")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder()
+        left, docs = np.empty(0, "<u2"), []  # ids that fill no sequence yet, and their documents with where each ends
+        for batch in itertools.chain(batches, [None]):
+            parts, at = [left], len(left)
+            for doc, text in zip(*(c.to_pylist() for c in batch.columns)) if batch else ():
+                parts += [as_record_ids(encode(text or "")), close]
+                at += len(parts[-2]) + 1
+                docs.append((doc, at))
+            ids = np.concatenate(parts)
+            n = len(ids) // length if batch else -(-len(ids) // length)
+            full, left = ids[: n * length], ids[n * length :]
+            sizes = np.minimum(length, len(full) - np.arange(n) * length)
+            records = np.concatenate([full, np.full(n * length - len(full), end, "<u2")]).reshape(n, length)
+            held, first = [], 0
+            for i in range(1, n + 1):
+                last = first
+                while docs[last][1] < min(i * length, len(full)):
+                    last += 1
+                held.append([d for d, _ in docs[first : last + 1]])
+                first = last + (docs[last][1] == i * length)
+            docs = [(d, e - n * length) for d, e in docs[first:]]
+            yield pa.record_batch([pa.array(held, pa.list_(pa.int64())), pa.array(sizes, pa.int32()), pa.array([r.tobytes() for r in records], pa.binary())], ["doc_ids", "n_tokens", "ids"])
+
+    return run
 
 
 def placed_sequences(
     docs: DataFrame, tokenizer: Tokenizer, key: int = KEY, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
 ) -> DataFrame:
     """Every sequence with its place in training order: ``slot``, ``shard``, ``byte_offset`` in the
-    shard, ``doc_id``, ``part``, ``n_tokens``, ``ids`` (``length`` little-endian uint16)."""
-    sequences = numbered_sequences(docs, tokenizer, length)
+    shard, ``doc_ids`` (documents with tokens in it, in order), ``n_tokens``, ``ids`` (``length``
+    little-endian uint16)."""
+    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack(tokenizer, length, END_TOKEN), "doc_ids array<long>, n_tokens int, ids binary")
+    sequences = numbered(packed, "number", "sequences")
     n = sequences.count()
 
     @F.arrow_udf(LongType())
@@ -103,7 +112,7 @@ def placed_sequences(
 
     return sequences.withColumn("slot", slot("number")).select(
         "slot", F.expr(f"slot div {shard_sequences}").alias("shard"),
-        (F.col("slot") % shard_sequences * (2 * length + 1)).alias("byte_offset"), "doc_id", "part", "n_tokens", "ids",
+        (F.col("slot") % shard_sequences * (2 * length + 1)).alias("byte_offset"), "doc_ids", "n_tokens", "ids",
     )
 
 
@@ -118,16 +127,15 @@ def training_order(
 def stored_sequences(
     docs: DataFrame, tokenizer: Tokenizer, key: int = KEY, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
 ) -> DataFrame:
-    """Write all shards under the session's shared checkpoint folder and return the
-    ``training_order`` with the ``file`` that holds each record at its ``byte_offset``."""
+    """Write all shards under the session's shared checkpoint folder. Return each record's ``slot``,
+    ``doc_ids`` and ``n_tokens``, and the ``file`` that holds its ids at ``byte_offset``."""
     placed = placed_sequences(docs, tokenizer, key, length, shard_sequences)
     path = f"{checkpoint_dir(docs.sparkSession)}/token-shards-{uuid.uuid4().hex}"
     write_shards(placed, path)
     files = docs.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
         F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("long").alias("shard"), F.col("path").alias("file")
     )
-    stored = placed.join(F.broadcast(files), "shard", "left").select(*placed.columns, "file")
-    return stored.repartitionByRange("slot").sortWithinPartitions("slot")
+    return placed.drop("ids").join(F.broadcast(files), "shard", "left").repartitionByRange("slot").sortWithinPartitions("slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:

@@ -104,9 +104,9 @@ def _search(k: int):
         for batch in batches:
             for r in batch.to_pylist():
                 width = max(r["width"], r["q_width"])
-                pad = lambda data, w: np.pad(np.frombuffer(data, np.int64).reshape(-1, w), ((0, 0), (0, width - w)))
-                vectors, queries = pad(r["vectors"], r["width"]), pad(r["q_vectors"], r["q_width"])
                 ids, query_ids = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["q_ids"], np.int64)
+                pad = lambda data, n, w: np.pad(np.frombuffer(data, np.int64).reshape(n, w), ((0, 0), (0, width - w)))
+                vectors, queries = pad(r["vectors"], len(ids), r["width"]), pad(r["q_vectors"], len(query_ids), r["q_width"])
                 # Rows with the query's own id may take places: look for that many more.
                 own = int(np.isin(ids, query_ids).sum() and np.unique(ids, return_counts=True)[1].max())
                 q, v = top_of_block(queries, vectors, k + own)
