@@ -15,4 +15,4 @@ Layout:
 - ``streaming`` incremental cleaning and monthly revenue with Structured Streaming
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -44,20 +44,6 @@ def date_sql(v: str, formats: list[tuple[str, str]] | None = None) -> str:
     return f"coalesce({', '.join(tries)})"
 
 
-def parse_decimal(c: str | Column, dtype: str, strip_commas: bool = False) -> Column:
-    """Decimal text (optionally with thousands commas) to ``dtype``; NULL if malformed."""
-    v = col(c)
-    if strip_commas:
-        v = F.replace(v, F.lit(","), F.lit(""))
-    return F.when(v.rlike(DECIMAL_SHAPE), v.try_cast(dtype))
-
-
-def parse_int(c: str | Column) -> Column:
-    """Integer text to ``int``; NULL if malformed or out of range."""
-    v = col(c)
-    return F.when(v.rlike(INTEGER_SHAPE), v.try_cast("int"))
-
-
 def parse_date(c: str | Column, formats: list[tuple[str, str]] | None = None) -> Column:
     """Text to a date, trying each (shape, pattern) in order; impossible dates give NULL."""
     v = col(c)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .joins import join_null_safe
 
 _PID = "_rank_pid"
 _POS = "_rank_pos"
@@ -89,6 +90,25 @@ def running_rank(
     return out.drop(*drop)
 
 
+def rank_within(df: DataFrame, groups: list[str], value: str, rank: str, held: str, total: str) -> DataFrame:
+    """Dense rank of ``value``, largest first, inside each group, the sum ``held`` by rows with at
+    least this value, and the group's ``total``. NULL ranks last and is a group like any other.
+
+    All groups are ranked in one global order and their first rank is taken off, so a group far
+    larger than the rest is spread over many tasks.
+    """
+    values = df.groupBy(*groups, value).agg(F.sum(value).alias("_tie"))
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).desc_nulls_last()]
+    ranked = running_rank(values, order, "_rank", {"_sum": "_tie"})
+    firsts = ranked.groupBy(*groups).agg(
+        F.min(F.struct("_rank", (F.col("_sum") - F.coalesce("_tie", F.lit(0))).alias("before"))).alias("_first"), F.sum("_tie").alias(total)
+    )
+    placed = join_null_safe(ranked, firsts, groups).select(
+        *groups, value, (F.col("_rank") - F.col("_first._rank") + 1).alias(rank), (F.col("_sum") - F.col("_first.before")).alias(held), total
+    )
+    return join_null_safe(df, placed, [*groups, value])
+
+
 def ntile_from_rank(rank: Column, n: Column, tiles: int) -> Column:
     """``ntile(tiles)`` from a 1-based rank and the row count: the first ``n % tiles``
     tiles hold one extra row."""

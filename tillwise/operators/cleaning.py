@@ -18,6 +18,8 @@ from ..functions.parsing import DECIMAL_SHAPE, DATE_FORMATS, date_sql, decimal_s
 from ..functions.ranking import row_number_global
 from ..sources.raw import ORDER_BUSINESS_COLUMNS
 
+EXACT = "decimal(38,20)"
+
 # Reject reasons in the order they are tested; the first that matches wins.
 REJECT_REASONS = [
     "missing_order_id",
@@ -55,6 +57,9 @@ def parse_order_lines(staged: DataFrame, date_formats: list[tuple[str, str]] | N
         f"{decimal_sql('_t_profit', MONEY, strip_commas=True)} AS _p_profit",
         f"{int_sql('_t_quantity')} AS _p_quantity",
         f"{decimal_sql('_t_discount', RATE)} AS _p_discount",
+        # as written, before rounding to the stored scale: rules test these
+        f"{decimal_sql('_t_sales', EXACT, strip_commas=True)} AS _x_sales",
+        f"{decimal_sql('_t_discount', EXACT)} AS _x_discount",
     )
 
 
@@ -77,11 +82,11 @@ def reject_reason_sql() -> str:
         " WHEN _t_product_id IS NULL THEN 'missing_product_id'"
         " WHEN _t_order_date IS NULL THEN 'missing_order_date'"
         f" WHEN {unparseable} THEN 'unparseable_value'"
-        " WHEN _p_sales = 0 AND _p_quantity >= 1 THEN 'zero_sales_with_quantity'"
-        " WHEN _p_sales < 0 THEN 'negative_sales'"
+        " WHEN _x_sales = 0 AND _p_quantity >= 1 THEN 'zero_sales_with_quantity'"
+        " WHEN _x_sales < 0 THEN 'negative_sales'"
         " WHEN _p_quantity <= 0 THEN 'non_positive_quantity'"
         # a number too large for a rate is out of range as well
-        f" WHEN _p_discount < 0 OR _p_discount > 1 OR (_p_discount IS NULL AND {number}) THEN 'discount_out_of_range'"
+        f" WHEN _x_discount < 0 OR _x_discount > 1 OR (_x_discount IS NULL AND {number}) THEN 'discount_out_of_range'"
         " END"
     )
 
@@ -195,14 +200,14 @@ def reject_summary(rejected: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_audit(classified: DataFrame, clean: DataFrame, returns_clean: DataFrame) -> DataFrame:
-    """Nine check rows proving staged = clean + rejected and counting the fixes that fired."""
-    split = classified.agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        count_if(F.col("reject_reason").isNull()).alias("clean_rows"),
-        count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"),
-    )
+def cleaning_audit(staged: DataFrame, clean: DataFrame, rejected: DataFrame, returns_clean: DataFrame) -> DataFrame:
+    """Nine check rows proving staged = clean + rejected and counting the fixes that fired.
+
+    Each table's rows are counted in that table, so a row lost while storing one shows.
+    """
+    split = staged.agg(F.count(F.lit(1)).alias("staged_rows")).crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected_rows")))
     fixes = clean.agg(
+        F.count(F.lit(1)).alias("clean_rows"),
         F.countDistinct("region").alias("distinct_regions"),
         count_if((F.length("postal_code") != 5) & (F.col("postal_code") != "UNKNOWN")).alias("bad_postal_codes"),
         count_if(F.col("ship_date_invalid")).alias("ship_date_invalid_rows"),

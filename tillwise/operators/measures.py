@@ -2,23 +2,24 @@
 
 ``evaluate(model, measures, by, filters)`` computes each requested measure per
 group. Measures that need the same facts and filters share one ``groupBy``; those
-that shift or lift filters (last year, share of total, all regions, company
-margin) run a second aggregate without those filters and are joined back on the
-group keys. Distinct counts, repeat customers and recovery bounds are
-recomputed at each grain, never summed from finer groups. Subtotals, when
-asked for, are recomputed the same way for every prefix of the grouping.
+that shift or lift filters (last year, year to date, share of total, all regions,
+company margin, new customers) run a second aggregate without those filters and are
+joined back on the group keys. Distinct counts, repeat customers and recovery bounds are
+recomputed at each grain, never summed from finer groups. For subtotals each line
+counts once per level, so every level comes out of the same pass.
 
 Ratios are fractions (not percentages) and NULL on a zero denominator.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import count_if, money, month_number, ratio, rnd, sum_if
-from ..functions.ranking import running_rank
+from ..functions.ranking import rank_within, running_rank
 from .discounts import band_floor, dec
 from ..functions.joins import join_null_safe
 from .model import StarModel
@@ -79,6 +80,9 @@ RECOVERY = ["Margin Recovery (Upper)", "Margin Recovery (Lower)", "Margin Recove
 REPEAT = ["Repeat Customers", "Repeat Rate %"]
 TIME = ["Revenue LY", "Profit LY", "Margin % LY", "Revenue YoY", "Revenue YoY %", "Profit YoY %", "Margin Change (pp)"]
 SHARES = ["% of Total Revenue", "% of Total Profit", "Revenue (All Regions)", "Margin % vs Company"]
+RUNNING = ["Revenue YTD", "Revenue Rolling 12M", "Revenue 3M Moving Avg"]
+RANKS = ["Revenue Rank", "Cumulative Revenue %"]
+OTHERS = ["New Customers", "Seasonality Index", "Last Refresh"]
 TARGET = ["Revenue Target", "Target Attainment %", "Target Variance", "Target Status"]
 
 BASE = [
@@ -92,7 +96,7 @@ RATIOS = [
     "Net Margin %", "% Revenue Deeply Discounted",
 ]
 # Every measure ``evaluate`` knows.
-MEASURES = BASE + RATIOS + RECOVERY + REPEAT + TIME + SHARES + TARGET
+MEASURES = BASE + RATIOS + RECOVERY + REPEAT + TIME + RUNNING + SHARES + RANKS + OTHERS + TARGET
 
 # Base aggregates each derived measure is computed from.
 NEEDS = {
@@ -104,7 +108,7 @@ NEEDS = {
     "Net Margin %": ["Revenue", "Returned Revenue", "Profit", "Returned Profit"],
     "% Revenue Deeply Discounted": ["Revenue at 30%+ Discount", "Revenue"],
     **{m: ["Revenue", "Profit"] for m in TIME + SHARES},
-    **{m: ["Revenue"] for m in TARGET},
+    **{m: ["Revenue"] for m in TARGET + RANKS},
 }
 
 
@@ -115,31 +119,116 @@ def _needed_base(measures: list[str]) -> list[str]:
     return list(dict.fromkeys(need)) or ["Order Lines"]
 
 
-def _filtered(lines: DataFrame, filters: dict[str, list] | None, drop: set[str] = frozenset()) -> DataFrame:
-    for col_name, values in (filters or {}).items():
-        if col_name in drop:
-            continue
-        lines = lines.where(F.col(col_name).isin(list(values)))
-    return lines
+@dataclass(frozen=True)
+class Cells:
+    """The cells of a report visual: its grouping columns, its filters, and whether it shows
+    subtotals (``level`` is how many leading columns a cell is grouped by)."""
+
+    by: list[str]
+    filters: dict[str, list] = field(default_factory=dict)
+    subtotals: bool = False
+
+    def keys(self, without: set[str] = frozenset()) -> list[str]:
+        return ["level"] * self.subtotals + [k for k in self.by if k not in without]
+
+    def of(self, df: DataFrame, without: set[str] = frozenset()) -> DataFrame:
+        """The rows of ``df`` that some cell shows, with filters on columns ``without`` lifted
+        and, for subtotals, each row once per level with the finer columns cleared."""
+        for column, values in self.filters.items():
+            if column in df.columns and column not in without:
+                df = df.where(F.col(column).isin(list(values)))
+        if self.subtotals:
+            df = df.withColumn("level", F.explode(F.array(*map(F.lit, range(len(self.by) + 1)))))
+            df = df.withColumns({k: F.when(F.col("level") > i, F.col(k)) for i, k in enumerate(self.by) if k in df.columns})
+        return df
 
 
 def _prepare(m: StarModel) -> DataFrame:
-    return m.dated().withColumn("discount_band", band_floor()).withColumn("_mi", month_number("order_date"))
-
-
-def _ly(lines: DataFrame, by: list[str], filters: dict | None, last_year: int) -> DataFrame:
-    """Revenue and profit of the same cells one year earlier: date filters are shifted,
-    not applied, so the previous year is read even outside the selected dates. The
-    calendar's last year is nobody's previous year."""
-    f = dict(filters or {})
-    date_filters = {k: f.pop(k) for k in ("year", "year_month") if k in f}
-    src = _filtered(lines, f)
-    keyed = src.withColumns({
-        "year": F.col("year") + 1,
-        "year_month": F.format_string("%04d%s", (F.col("year") + 1).cast("int"), F.substring("year_month", 5, 3)),
-    })
-    keyed = _filtered(keyed.where(F.col("year") <= last_year), date_filters)
-    return keyed.groupBy(*by).agg(F.sum("sales").alias("_rev_ly"), F.sum("profit").alias("_pro_ly"))
+    return m.dated().withColumns({"discount_band": band_floor(), "_day": F.col("order_date")})
+
+
+def _calendar(m: StarModel) -> DataFrame:
+    """The calendar's days under the names that lines use."""
+    day = F.col("date_key")
+    return m.calendar.select(
+        day.alias("order_date"), day.alias("_day"), F.year(day).alias("year"), F.month(day).alias("month_no"), F.date_format(day, "yyyy-MM").alias("year_month")
+    )
+
+
+def _last_year(m: StarModel, lines: DataFrame, cells: Cells) -> DataFrame:
+    """Revenue and profit of each cell's dates moved back a year, also outside the date
+    filters. Cells of days look up the same day (28 February for the 29th), coarser cells
+    whole months, so a leap day is neither lost nor counted twice."""
+    by_day = "order_date" in cells.by or "order_date" in cells.filters
+    period = (lambda d: d) if by_day else month_number
+    back = F.add_months("_day", -12) if by_day else month_number("_day") - 12
+    dates = [k for k in cells.keys() if k in DATE_KEYS or k == "level"]
+    wanted = cells.of(_calendar(m)).select(*dates, back.alias("_period")).distinct()
+    groups = cells.keys(DATE_KEYS)
+    sums = cells.of(lines, DATE_KEYS).groupBy(*groups, period(F.col("_day")).alias("_period")).agg(
+        F.sum("sales").alias("_rev"), F.sum("profit").alias("_pro")
+    )
+    return sums.join(wanted, ["level"] * cells.subtotals + ["_period"]).groupBy(*cells.keys()).agg(
+        F.sum("_rev").alias("_rev_ly"), F.sum("_pro").alias("_pro_ly")
+    )
+
+
+def _running(m: StarModel, lines: DataFrame, cells: Cells, shown: DataFrame) -> DataFrame:
+    """Revenue from 1 January, of twelve months and per selling day of three months, each up
+    to the last date of the cells in ``shown``.
+
+    Each period is the difference of two running totals of the group's days. The dates asked
+    for are sorted in among those days, so no calendar is filled up for any group.
+    """
+    dates = [k for k in cells.keys() if k in DATE_KEYS or k == "level"]
+    groups = cells.keys(DATE_KEYS)
+    last = cells.of(_calendar(m)).groupBy(*dates).agg(F.max("_day").alias("_to"))
+    months_back = lambda n: F.date_sub(F.add_months(F.date_add("_to", 1), -n), 1)
+    ends = {"to": F.col("_to"), "year": F.date_sub(F.trunc("_to", "year"), 1), "m12": months_back(12), "m3": months_back(3)}
+    asked = join_null_safe(shown.select(*cells.keys()), last, dates).select(
+        *[F.col(k).alias(f"_cell_{k}") for k in dates], *groups,
+        F.explode(F.array(*[F.struct(F.lit(n).alias("name"), d.alias("day")) for n, d in ends.items()])).alias("_end"),
+    )
+    days = cells.of(lines, DATE_KEYS).groupBy(*groups, "_day").agg(F.sum("sales").alias("_rev"))
+    days = days.withColumn("_days", F.lit(1)).unionByName(
+        asked.select("*", F.col("_end.day").alias("_day"), F.col("_end.name").alias("_name")).drop("_end"), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*groups).orderBy("_day", F.col("_name").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.withColumns({"_sum": F.coalesce(F.sum("_rev").over(so_far), F.lit(0)), "_n": F.coalesce(F.sum("_days").over(so_far), F.lit(0))})
+    at = lambda name, c: F.max(F.when(F.col("_name") == name, F.col(c)))
+    wide = totals.where("_name IS NOT NULL").groupBy(*[k for k in groups if k != "level"], *[F.col(f"_cell_{k}").alias(k) for k in dates]).agg(
+        *[at(n, c).alias(f"{c}_{n}") for n in ends for c in ("_sum", "_n")]
+    )
+    since = lambda n: F.when(F.col("_n_to") > F.col(f"_n_{n}"), F.col("_sum_to") - F.col(f"_sum_{n}"))
+    return wide.select(
+        *cells.keys(), since("year").alias("Revenue YTD"), since("m12").alias("Revenue Rolling 12M"),
+        ratio(since("m3"), F.col("_n_to") - F.col("_n_m3")).alias("Revenue 3M Moving Avg"),
+    )
+
+
+def _new_customers(lines: DataFrame, cells: Cells) -> DataFrame:
+    """Customers whose first order falls in a cell's dates. First is the first of the cell's
+    region, product and so on; only date filters are lifted to find it."""
+    first = cells.of(lines, DATE_KEYS).groupBy(*cells.keys(DATE_KEYS), "customer_id").agg(F.min("_day").alias("order_date"))
+    dated = first.withColumns({"year": F.year("order_date"), "month_no": F.month("order_date"), "year_month": F.date_format("order_date", "yyyy-MM")})
+    for column, values in cells.filters.items():
+        if column in DATE_KEYS:
+            dated = dated.where(F.col(column).isin(list(values)))
+    if cells.subtotals:
+        dated = dated.withColumns({k: F.when(F.col("level") > i, F.col(k)) for i, k in enumerate(cells.by) if k in DATE_KEYS})
+    return dated.groupBy(*cells.keys()).agg(F.count(F.lit(1)).alias("New Customers"))
+
+
+def _seasonality(m: StarModel, lines: DataFrame, cells: Cells) -> DataFrame:
+    """A cell's calendar months, averaged over all years, against the average month (= 100)."""
+    dates = [k for k in cells.keys() if k in DATE_KEYS or k == "level"]
+    groups = cells.keys(DATE_KEYS)
+    months = cells.of(lines, DATE_KEYS).groupBy(*groups, F.year("_day").alias("_y"), F.month("_day").alias("_m")).agg(F.sum("sales").alias("_rev"))
+    wanted = cells.of(_calendar(m)).select(*dates, F.month("_day").alias("_m")).distinct()
+    level = ["level"] * cells.subtotals
+    mean = months.join(wanted, level + ["_m"]).groupBy(*cells.keys()).agg(F.avg("_rev").alias("_mean"))
+    overall = months.groupBy(*groups).agg(F.avg("_rev").alias("_overall"))
+    return join_null_safe(mean, overall, groups).select(*cells.keys(), (ratio("_mean", "_overall") * 100).alias("Seasonality Index"))
 
 
 def evaluate(
@@ -153,49 +242,55 @@ def evaluate(
 ) -> DataFrame:
     """Evaluate named measures per group of ``by`` under ``filters`` ({column: values}).
 
-    Grouping and filter columns are line columns: ``year``, ``year_month``,
+    Grouping and filter columns are line columns: ``order_date``, ``year``, ``year_month``,
     ``month_no``, ``region``, ``state``, ``city``, ``category``, ``sub_category``,
     ``product_name``, ``product_id``, ``segment``, ``ship_mode``, ``discount_band``.
-    With ``subtotals`` every leading prefix of ``by`` is recomputed as well (the
-    missing keys are NULL), as a report matrix shows them.
+    With ``subtotals`` every leading prefix of ``by`` is evaluated as well, as a report matrix
+    shows it. ``level`` then says how many columns a row is grouped by, which tells a
+    subtotal from a group without a value. Ranks are among the product names of a group.
     """
-    by = list(by or [])
-    unknown = [x for x in measures if x not in MEASURES]
-    if unknown:
+    cells = Cells(list(by or []), dict(filters or {}), subtotals)
+    keys = cells.keys()
+    asked = set(measures)
+    if unknown := sorted(asked - set(MEASURES)):
         raise ValueError(f"unknown measures: {unknown}")
-    if subtotals:
-        parts = [evaluate(m, measures, by[:i], filters, cap, survival) for i in range(len(by), -1, -1)]
-        out = parts[0]
-        for i, p in enumerate(parts[1:], start=1):
-            for k in by[len(by) - i:]:
-                p = p.withColumn(k, F.lit(None).cast(out.schema[k].dataType))
-            out = out.unionByName(p.select(out.columns))
-        return out
+    if asked & set(RANKS) and "product_name" not in cells.by:
+        raise ValueError("product names can only be ranked where product_name is a grouping column")
     lines = _prepare(m)
-    cur = _filtered(lines, filters)
+    cur = cells.of(lines)
     base = _base_aggs()
-    g = cur.groupBy(*by).agg(*[base[k].alias(k) for k in _needed_base(measures)])
-    derived = _derived()
-    g = g.select("*", *[v.alias(k) for k, v in derived.items() if k in measures])
-    if any(x in measures for x in RECOVERY):
+    g = cur.groupBy(*keys).agg(*[base[k].alias(k) for k in _needed_base(measures)])
+    g = g.select("*", *[v.alias(k) for k, v in _derived().items() if k in asked])
+    if asked & set(RECOVERY):
         c = dec(cap)
         s = dec(survival)
-        orders = cur.groupBy(*by, "order_id").agg(F.max("discount").alias("md"), F.sum("profit").alias("op"), F.sum(gain(c)).alias("og"))
-        rec = orders.groupBy(*by).agg(F.coalesce(F.sum("og"), F.lit(0)).alias("_G"), F.coalesce(sum_if(F.col("md") > c, F.col("op")), F.lit(0)).alias("_P"))
+        orders = cur.groupBy(*keys, "order_id").agg(F.max("discount").alias("md"), F.sum("profit").alias("op"), F.sum(gain(c)).alias("og"))
+        rec = orders.groupBy(*keys).agg(F.coalesce(F.sum("og"), F.lit(0)).alias("_G"), F.coalesce(sum_if(F.col("md") > c, F.col("op")), F.lit(0)).alias("_P"))
         rec = rec.select(
-            *by, F.col("_G").alias("Margin Recovery (Upper)"), (-F.col("_P")).alias("Margin Recovery (Lower)"),
+            *keys, F.col("_G").alias("Margin Recovery (Upper)"), (-F.col("_P")).alias("Margin Recovery (Lower)"),
             (F.col("_G") * s - F.col("_P") * (F.lit(1) - s)).alias("Margin Recovery (at stated survival)"),
             ratio("_P", F.col("_G") + F.col("_P")).alias("Break-even Survival Rate"),
         )
-        g = join_null_safe(g, rec, by)
-    if any(x in measures for x in REPEAT):
-        per = cur.groupBy(*by, "customer_id").agg(F.countDistinct("order_id").alias("o"))
-        rep = per.groupBy(*by).agg(count_if(F.col("o") >= 2).alias("Repeat Customers"), F.count(F.lit(1)).alias("_cust"))
+        g = join_null_safe(g, rec, keys)
+    if asked & set(REPEAT):
+        per = cur.groupBy(*keys, "customer_id").agg(F.countDistinct("order_id").alias("o"))
+        rep = per.groupBy(*keys).agg(count_if(F.col("o") >= 2).alias("Repeat Customers"), F.count(F.lit(1)).alias("_cust"))
         rep = rep.withColumn("Repeat Rate %", ratio("Repeat Customers", "_cust")).drop("_cust")
-        g = join_null_safe(g, rep, by)
-    if any(x in measures for x in TIME):
-        ly = _ly(lines, by, filters, m.end.year)
-        g = join_null_safe(g, ly, by, "full").select(
+        g = join_null_safe(g, rep, keys)
+    if asked & set(RUNNING):
+        g = join_null_safe(g, _running(m, lines, cells, g), keys)
+    if "New Customers" in asked:
+        g = join_null_safe(g, _new_customers(lines, cells), keys).withColumn("New Customers", F.coalesce("New Customers", F.lit(0)))
+    if "Seasonality Index" in asked:
+        g = join_null_safe(g, _seasonality(m, lines, cells), keys)
+    if asked & set(RANKS):
+        named = F.col("level") > cells.by.index("product_name") if subtotals else F.lit(True)
+        others = cells.keys({"product_name"})
+        ranked = rank_within(g.where(named).select(*keys, "Revenue"), others, "Revenue", "Revenue Rank", "_held", "_all")
+        ranked = ranked.select(*keys, "`Revenue Rank`", ratio("_held", "_all").alias("Cumulative Revenue %"))
+        g = join_null_safe(g, ranked, keys)
+    if asked & set(TIME):
+        g = join_null_safe(g, _last_year(m, lines, cells), keys, "full").select(
             "*", F.col("_rev_ly").alias("Revenue LY"), F.col("_pro_ly").alias("Profit LY"),
             ratio("_pro_ly", "_rev_ly").alias("Margin % LY"),
             (F.col("`Revenue`") - F.col("_rev_ly")).alias("Revenue YoY"),
@@ -203,40 +298,40 @@ def evaluate(
             ratio(F.col("`Profit`") - F.col("_pro_ly"), "_pro_ly").alias("Profit YoY %"),
             ((ratio(F.col("`Profit`"), F.col("`Revenue`")) - ratio("_pro_ly", "_rev_ly")) * 100).alias("Margin Change (pp)"),
         )
-    if any(x in measures for x in SHARES):
-        keys_np = [k for k in by if k not in PRODUCT_KEYS]
-        tot = _filtered(lines, filters, PRODUCT_KEYS).groupBy(*keys_np).agg(F.sum("sales").alias("_tr"), F.sum("profit").alias("_tp"))
-        g = join_null_safe(g, tot, keys_np)
-        keys_ng = [k for k in by if k not in GEOGRAPHY_KEYS]
-        allr = _filtered(lines, filters, GEOGRAPHY_KEYS).groupBy(*keys_ng).agg(F.sum("sales").alias("Revenue (All Regions)"))
-        g = join_null_safe(g, allr, keys_ng)
-        keys_c = [k for k in by if k not in PRODUCT_KEYS | GEOGRAPHY_KEYS]
-        comp = _filtered(lines, filters, PRODUCT_KEYS | GEOGRAPHY_KEYS).groupBy(*keys_c).agg(
-            ratio(F.sum("profit"), F.sum("sales")).alias("_cm")
-        )
-        g = join_null_safe(g, comp, keys_c)
+    if asked & set(SHARES):
+        for lifted, sums in (
+            (PRODUCT_KEYS, [F.sum("sales").alias("_tr"), F.sum("profit").alias("_tp")]),
+            (GEOGRAPHY_KEYS, [F.sum("sales").alias("Revenue (All Regions)")]),
+            (PRODUCT_KEYS | GEOGRAPHY_KEYS, [ratio(F.sum("profit"), F.sum("sales")).alias("_cm")]),
+        ):
+            rest = cells.keys(lifted)
+            g = join_null_safe(g, cells.of(lines, lifted).groupBy(*rest).agg(*sums), rest)
         g = g.withColumns({
             "% of Total Revenue": ratio(F.col("`Revenue`"), "_tr"),
             "% of Total Profit": ratio(F.col("`Profit`"), "_tp"),
             "Margin % vs Company": (ratio(F.col("`Profit`"), F.col("`Revenue`")) - F.col("_cm")) * 100,
         })
-    if any(x in measures for x in TARGET):
-        g = _with_targets(m, lines, g, by, filters)
-    return g.select(*by, *measures)
+    if asked & set(TARGET):
+        g = _with_targets(m, lines, g, cells)
+    if "Last Refresh" in asked:
+        g = g.withColumn("Last Refresh", F.lit(f"Data through {m.end.day} {m.end:%b %Y}"))
+    return g.select(*keys, *measures)
 
 
-def _with_targets(m: StarModel, lines: DataFrame, g: DataFrame, by: list[str], filters: dict | None) -> DataFrame:
+def _with_targets(m: StarModel, lines: DataFrame, g: DataFrame, cells: Cells) -> DataFrame:
     """Revenue Target sums the targets of the regions and calendar years that a cell's
     geography and dates select; products, customers and discounts have no effect on it (a
     month cell gets its whole year's target)."""
-    pick = lambda keys: {k: v for k, v in (filters or {}).items() if k in keys}
-    places = [k for k in by if k in GEOGRAPHY_KEYS]
-    dates = [k for k in by if k in DATE_KEYS]
-    regions = _filtered(lines, pick(GEOGRAPHY_KEYS)).select(*places, F.col("region").alias("_region")).distinct()
-    years = _filtered(m.calendar, pick(DATE_KEYS)).select(*dates, F.col("year").alias("_year")).distinct()
+    level = ["level"] * cells.subtotals
+    places = [k for k in cells.by if k in GEOGRAPHY_KEYS]
+    dates = [k for k in cells.by if k in DATE_KEYS]
+    not_places = set(cells.filters) - GEOGRAPHY_KEYS
+    regions = cells.of(lines.withColumn("_region", F.col("region")), not_places).select(*level, *places, "_region").distinct()
+    years = cells.of(_calendar(m).withColumn("_year", F.col("year"))).select(*level, *dates, "_year").distinct()
     t = m.targets.select(F.col("region").alias("_region"), F.col("year").alias("_year"), "revenue_target")
-    tc = t.join(regions, "_region").join(years, "_year").groupBy(*places, *dates).agg(F.sum("revenue_target").alias("Revenue Target"))
-    g = join_null_safe(g, tc, places + dates, "full" if set(by) == {*places, *dates} else "left")
+    keys = level + places + dates
+    tc = t.join(regions, "_region").join(years, level + ["_year"]).groupBy(*keys).agg(F.sum("revenue_target").alias("Revenue Target"))
+    g = join_null_safe(g, tc, keys, "full" if set(cells.by) == {*places, *dates} else "left")
     rev, tgt = F.col("`Revenue`"), F.col("`Revenue Target`")
     return g.withColumns({
         "Target Attainment %": ratio(rev, tgt),
@@ -308,6 +403,46 @@ def time_intelligence_by_month(m: StarModel) -> DataFrame:
     )
 
 
+def product_detail(m: StarModel) -> DataFrame:
+    """The drill-through page of every product name: its total, months and discount bands.
+
+    Lines roll up to orders first, so one pass gives money and order counts for all three
+    sections. Ranks compare the names of the same section and label. Running revenue is
+    worked out over the months that a product sold in, without filling the others.
+    """
+    in_months = F.array(F.struct(F.lit("month").alias("section"), F.col("year_month").alias("label")))
+    always = F.array(
+        F.struct(F.lit("total").alias("section"), F.lit(None).cast("string").alias("label")),
+        F.struct(F.lit("discount_band").alias("section"), band_floor().cast("string").alias("label")),
+    )
+    sections = F.when(F.col("in_calendar"), F.concat(always, in_months)).otherwise(always)
+    keys = ["product_name", "section", "label"]
+    rows = m.lines.withColumn("_s", F.explode(sections)).select("product_name", "_s.*", "order_id", "order_date", "sales", "profit", "is_returned")
+    per_day = rows.groupBy(*keys, "order_id", "order_date").agg(
+        F.sum("sales").alias("rev"), F.sum("profit").alias("pro"), F.max("is_returned").alias("returned")
+    )
+    per_order = per_day.groupBy(*keys, "order_id").agg(F.sum("rev").alias("rev"), F.sum("pro").alias("pro"), F.max("returned").alias("returned"))
+    zero = F.lit(0).cast("decimal(24,4)")
+    cells = per_order.groupBy(*keys).agg(
+        F.coalesce(F.sum("rev"), zero).cast("decimal(24,4)").alias("rev"), F.sum("pro").alias("pro"), F.count("order_id").alias("orders"), count_if(F.col("returned")).alias("returned")
+    )
+    days = per_day.where("section = 'month'").groupBy(*keys).agg(F.countDistinct("order_date").alias("days"))
+    ranked = rank_within(cells, ["section", "label"], "rev", "revenue_rank", "held", "all")
+    month = F.to_date(F.when(F.col("section") == "month", F.concat("label", F.lit("-01"))))
+    j = join_null_safe(ranked, days, keys).withColumns({"mi": month_number(month), "year": F.year(month)})
+    trend = Window.partitionBy("product_name", "section").orderBy("mi")
+    only_months = lambda c: F.when(F.col("section") == "month", c)
+    three = trend.rangeBetween(-2, 0)
+    return j.select(
+        *keys, money("rev").alias("revenue"), rnd(ratio("pro", "rev"), 4, 12).alias("margin"), "orders",
+        rnd(ratio("returned", "orders"), 4, 12).alias("return_rate"), F.col("revenue_rank").cast("bigint"),
+        rnd(ratio("held", "all"), 4, 12).alias("cumulative_revenue_pct"),
+        only_months(money(F.sum("rev").over(Window.partitionBy("product_name", "section", "year").orderBy("mi")))).alias("revenue_ytd"),
+        only_months(money(F.sum("rev").over(trend.rangeBetween(-11, 0)))).alias("revenue_rolling_12m"),
+        only_months(money(ratio(F.sum("rev").over(three), F.sum("days").over(three)))).alias("revenue_3m_daily_avg"),
+    )
+
+
 def product_name_revenue_rank(m: StarModel) -> DataFrame:
     """Dense revenue rank of product names and the cumulative share of names at or above
     each (ties included), ranked over distinct revenue values."""
@@ -357,28 +492,3 @@ def role_filtered_scorecard(m: StarModel, user_regions: DataFrame) -> DataFrame:
         F.coalesce("orders", zero).alias("orders"), money("rev").alias("revenue"), money("pro").alias("profit"),
         F.coalesce(F.col("ro").cast("bigint"), zero).alias("returned_orders"), money("tt").alias("target_total"),
     )
-
-
-def last_refresh(m: StarModel) -> DataFrame:
-    """``Data through d MMM yyyy`` from the calendar's last day, ignoring all filters."""
-    return m.calendar.agg(F.max("date_key").alias("d")).select(
-        F.concat(F.lit("Data through "), F.date_format("d", "d MMM yyyy")).alias("last_refresh")
-    )
-
-
-def seasonality_index(m: StarModel) -> DataFrame:
-    """Seasonality Index per calendar month: the month's mean over years, over the mean of
-    all (year, month) cells with sales, times 100; ignores year filters."""
-    cells = m.dated().groupBy("year", "month_no").agg(F.sum("sales").alias("rev"))
-    mean_all = cells.agg(F.avg("rev").alias("mean_all"))
-    mon = cells.groupBy("month_no").agg(F.avg("rev").alias("avg_rev")).crossJoin(F.broadcast(mean_all))
-    return mon.select(F.col("month_no").cast("int"), rnd(ratio("avg_rev", "mean_all") * 100, 1, 12).alias("seasonality_index"))
-
-
-def new_customers(m: StarModel, by: list[str] | None = None) -> DataFrame:
-    """New Customers per month cell: customers whose first order (over all dates, per
-    the non-date grouping keys) falls in that month."""
-    keys = [k for k in (by or []) if k not in DATE_KEYS]
-    first = m.lines.groupBy(*keys, "customer_id").agg(F.min("order_date").alias("fd"))
-    return first.groupBy(*keys, F.date_format("fd", "yyyy-MM").alias("year_month")).agg(F.count(F.lit(1)).alias("new_customers"))
-

@@ -92,8 +92,11 @@ def dim_product_latest(clean: DataFrame, keyed: bool = True) -> DataFrame:
 
     The winning line has the latest order date, ties going to the largest line
     key; because the line key sorts by (order date, order id, product id, other
-    columns), comparing that tuple picks the same line without computing keys.
+    columns), comparing that tuple picks the same line without computing keys. Only
+    lines of a product's latest date are compared.
     """
+    latest = clean.groupBy("product_id").agg(F.max("order_date").alias("_latest"))
+    clean = clean.join(latest, "product_id").where(F.col("order_date").eqNullSafe(F.col("_latest"))).drop("_latest")
     order_tuple = F.struct(*[F.col(c) for c in ["order_date", "order_id"] + [c for c in CLEAN_COLUMNS if c not in ("order_date", "order_id", "product_id")]])
     d = clean.groupBy("product_id").agg(F.max_by(F.struct(*PRODUCT_ATTRS), order_tuple).alias("_d")).select(
         "product_id", *[F.col(f"_d.{a}").alias(a) for a in PRODUCT_ATTRS]

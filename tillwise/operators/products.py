@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import count_if, money, pct, pct_r, ratio, rnd, sum_if, times100
 from ..functions.ranking import exact_median, running_rank
+from .discounts import dec
 from .model import StarModel
 
 
 def _per_product(m: StarModel) -> DataFrame:
-    return m.lines.groupBy("product_id").agg(
-        F.first("product_name").alias("product_name"),
-        F.first("sub_category").alias("sub_category"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales").alias("rev"),
-        F.sum("profit").alias("pro"),
-        F.avg("discount").alias("avg_d"),
+    """Figures per product. Names join the finished sums: text inside the aggregate would
+    make Spark sort every line."""
+    figures = m.lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("rev"), F.sum("profit").alias("pro"), F.avg("discount").alias("avg_d")
     )
+    return figures.join(m.products.select("product_id", "product_name", "sub_category"), "product_id")
 
 
 def category_performance(m: StarModel) -> DataFrame:
@@ -224,7 +223,7 @@ def _pareto(m: StarModel) -> DataFrame:
 def pareto_threshold(m: StarModel, share: float = 0.80) -> DataFrame:
     """Fewest top-revenue products whose revenue reaches ``share`` of the total."""
     r = _pareto(m)
-    k = r.where(F.col("cum") >= F.col("total") * F.lit(share)).agg(
+    k = r.where(F.col("cum") >= F.col("total") * dec(share)).agg(
         F.min("product_rank").alias("products_to_reach_share"), F.first("total_products").alias("tp")
     )
     tp = r.agg(F.max("total_products").alias("total_products"))

@@ -166,10 +166,7 @@ def share_of_total_by_subcategory(m: StarModel) -> DataFrame:
     reg = m.lines.groupBy("region").agg(F.sum("sales").alias("reg_rev"), F.sum("profit").alias("reg_pro"))
     sub = m.lines.groupBy("sub_category").agg(F.sum("sales").alias("all_rev"))
     comp = m.lines.agg(ratio(F.sum("profit"), F.sum("sales")).alias("cm"))
-    j = (
-        cell.join(reg, cell["region"].eqNullSafe(reg["region"])).drop(reg["region"])
-        .join(sub, "sub_category", "left").crossJoin(F.broadcast(comp))
-    )
+    j = join_null_safe(join_null_safe(cell, reg, ["region"]), sub, ["sub_category"]).crossJoin(F.broadcast(comp))
     return j.select(
         "region", "sub_category", money("rev").alias("revenue"), money("pro").alias("profit"),
         rnd(ratio("rev", "reg_rev"), 4, 12).alias("pct_of_total_revenue"),

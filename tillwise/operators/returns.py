@@ -103,11 +103,11 @@ def return_rate_by(m: StarModel) -> DataFrame:
 def top_returned_products(m: StarModel, min_orders: int = 200, n: int = 15) -> DataFrame:
     """The ``n`` products with the highest return rate among those on ``min_orders`` orders."""
     ret = F.col("is_returned")
-    p = m.lines.groupBy("product_id").agg(
-        F.first("product_name").alias("product_name"), F.first("sub_category").alias("sub_category"),
-        F.countDistinct("order_id").alias("orders"), F.countDistinct(F.when(ret, F.col("order_id"))).alias("returned"),
-        F.sum("sales").alias("rev"),
+    per_order = m.lines.groupBy("product_id", "order_id").agg(F.count_if(ret).alias("flagged"), F.sum("sales").alias("rev"))
+    p = per_order.groupBy("product_id").agg(
+        F.count("order_id").alias("orders"), F.count_if(F.col("flagged") > 0).alias("returned"), F.sum("rev").alias("rev")
     ).where(F.col("orders") >= min_orders).withColumn("rate", ratio("returned", "orders"))
+    p = p.join(m.products.select("product_id", "product_name", "sub_category"), "product_id")
     order = [F.col("rate").desc_nulls_last(), F.col("product_id").asc()]
     top = p.orderBy(*order).limit(n)
     return top.select(

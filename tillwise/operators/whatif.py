@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import count_if, money, pct, pct_r, ratio, rnd, sum_if
+from ..functions.joins import join_null_safe
 from .discounts import dec, margin_grid
 from .model import StarModel
 
@@ -144,9 +145,9 @@ def breakeven_caps(m: StarModel, min_lines: int = 200, fallback: float = 0.85) -
 
 
 def _capped_lines(m: StarModel, year: int, caps: DataFrame) -> DataFrame:
-    # One cap per sub-category: no more rows than products, so the product bound applies.
+    """The year's lines whose sub-category, NULL included, has a cap."""
     c = caps.select("sub_category", F.col("breakeven_cap").alias("cap"))
-    return m.lines.where(F.col("year") == year).join(c, "sub_category")
+    return join_null_safe(m.lines.where(F.col("year") == year), c, ["sub_category"]).where(F.col("cap").isNotNull())
 
 
 def subcategory_cap_bounds(m: StarModel, year: int = 2024, min_lines: int = 200, fallback: float = 0.85) -> DataFrame:

@@ -40,7 +40,7 @@ class StarSchema:
 
     ``version`` names the state of the extracts. Tables stored for the same version are
     read, others are built and replace what is there; a table that a stopped run left
-    half-written counts as missing. Without a version every table is built anew.
+    half-written counts as missing. Without a version, or to ``rebuild``, every table is built anew.
     One session at a time may build under a path.
     """
 
@@ -53,10 +53,12 @@ class StarSchema:
         end: dt.date = mdl.DEFAULT_END,
         run_ts: dt.datetime | None = None,
         version: str | None = None,
+        rebuild: bool = False,
     ):
         self.spark, self.raw, self.path = spark, raw, path
         self.start, self.end, self.run_ts = start, end, run_ts
         self.version = version or uuid.uuid4().hex
+        self.rebuild = rebuild
 
     def _stored(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """Table ``name`` with its declared types, built and written if it is not there yet.
@@ -70,7 +72,7 @@ class StarSchema:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             stored = None
-        if stored and stored["version"] == self.version:
+        if stored and stored["version"] == self.version and not self.rebuild:
             schema = T.StructType.fromJson(json.loads(stored["schema"]))
         else:
             table = build()
@@ -82,8 +84,10 @@ class StarSchema:
             ).coalesce(1).write.mode("overwrite").parquet(label)
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
-    def _clean(self) -> DataFrame:
-        return clean_lines(parse_order_lines(self.staged))
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The clean lines, typed and normalised once for all tables that hold some of them."""
+        return self._stored("parsed", lambda: clean_lines(parse_order_lines(self.staged)))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -96,7 +100,7 @@ class StarSchema:
 
     @cached_property
     def orders_clean(self) -> DataFrame:
-        return self._stored("orders_clean", lambda: with_line_key(self._clean()))
+        return self._stored("orders_clean", lambda: with_line_key(self.parsed))
 
     @cached_property
     def returns_clean(self) -> DataFrame:
@@ -112,15 +116,15 @@ class StarSchema:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._stored("dim_customer", lambda: mdl.dim_customer(self._clean()))
+        return self._stored("dim_customer", lambda: mdl.dim_customer(self.parsed))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._stored("dim_product", lambda: mdl.dim_product(self._clean()))
+        return self._stored("dim_product", lambda: mdl.dim_product(self.parsed))
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return self._stored("dim_geography", lambda: mdl.dim_geography(self._clean()))
+        return self._stored("dim_geography", lambda: mdl.dim_geography(self.parsed))
 
     @cached_property
     def fact_order_line(self) -> DataFrame:
@@ -144,7 +148,7 @@ class StarSchema:
     def sales_lines(self) -> DataFrame:
         """Clean lines widened with what analyses group by, so that these join nothing."""
         return self._stored(
-            "sales_lines", lambda: mdl.analysis_lines(self._clean(), self.returns_clean), partition_by="year"
+            "sales_lines", lambda: mdl.analysis_lines(self.parsed, self.returns_clean), partition_by="year"
         )
 
     @cached_property
@@ -154,7 +158,7 @@ class StarSchema:
             "key_check": validation.key_check, "foreign_key_check": validation.foreign_key_check,
             "reconcile_model": validation.reconcile_model,
         }
-        return {name: self._stored(f"checks/{name}", lambda check=check: check(self).coalesce(1)) for name, check in found.items()}
+        return {name: self._stored(f"checks/{name}_{self.start}_{self.end}", lambda check=check: check(self).coalesce(1)) for name, check in found.items()}
 
     def store(self, *names: str) -> None:
         """Build and write the named tables that are not there yet."""
@@ -172,10 +176,10 @@ class StarSchema:
 
 
 def star_schema(
-    spark: SparkSession, data_dir: str, start: dt.date = mdl.DEFAULT_START, end: dt.date = mdl.DEFAULT_END
+    spark: SparkSession, data_dir: str, start: dt.date = mdl.DEFAULT_START, end: dt.date = mdl.DEFAULT_END, rebuild: bool = False
 ) -> StarSchema:
     """The star schema of the extracts in ``data_dir``, stored in a folder of its own under the
-    session's shared folder and rebuilt when an extract changes."""
+    session's shared folder and rebuilt when an extract changes, or when asked to ``rebuild``."""
     raw = RawTables.load(spark, data_dir)
     path = f"{shared_dir(spark)}/star-schema-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
-    return StarSchema(spark, raw, path, start, end, version=f"{__version__}:{files_version(spark, data_dir)}")
+    return StarSchema(spark, raw, path, start, end, version=f"{__version__}:{files_version(spark, data_dir)}", rebuild=rebuild)

@@ -390,6 +390,10 @@ def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.evaluate(m, names, ["category", "sub_category"], {"year": [m.end.year]}, subtotals=True)
 
 
+def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.product_detail(load_model(spark, data_dir))
+
+
 # Cleaning, quarantine and the keyed model
 
 
@@ -398,9 +402,9 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, write and check the whole star schema; returns the stored line fact. Tables
-    that are stored for the same extracts already stay, half-written ones are replaced."""
-    return star_schema(spark, data_dir).build().fact_order_line.select(*FACT_LINE_COLUMNS)
+    """Build, write and check the whole star schema, replacing every stored table; returns the
+    stored line fact."""
+    return star_schema(spark, data_dir, rebuild=True).build().fact_order_line.select(*FACT_LINE_COLUMNS)
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +425,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     b = star_schema(spark, data_dir)
-    return cleaning.cleaning_audit(b.staged, b.orders_clean, b.returns_clean)
+    return cleaning.cleaning_audit(b.staged, b.parsed, b.rejected, b.returns_clean)
 
 
 def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
