@@ -6,6 +6,8 @@ default parameters of its operator; call the operator directly for others.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
@@ -13,10 +15,12 @@ from ..operators import (
 )
 from ..operators import model as mdl
 from ..operators.model import FACT_LINE_COLUMNS
+from ..session import shared_dir
 from ..sources.raw import RawTables
 from . import report
 from .analysis import load_model
 from .build import star_schema
+from .monthly import MonthlyStore
 
 # Sales performance
 
@@ -397,6 +401,12 @@ def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning, quarantine and the keyed model
 
 
+def monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every month of the order extracts into a store of its own; returns the load log."""
+    store = MonthlyStore(spark, f"{shared_dir(spark)}/monthly-{uuid.uuid4().hex}")
+    return store.load(RawTables.load(spark, data_dir).order_lines).drop("load")
+
+
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables.load(spark, data_dir)
 
