@@ -183,7 +183,8 @@ def _running(m: StarModel, lines: DataFrame, cells: Cells, shown: DataFrame) ->
     dates = [k for k in cells.keys() if k in DATE_KEYS or k == "level"]
     groups = cells.keys(DATE_KEYS)
     last = cells.of(_calendar(m)).groupBy(*dates).agg(F.max("_day").alias("_to"))
-    months_back = lambda n: F.date_sub(F.add_months(F.date_add("_to", 1), -n), 1)
+    whole = F.col("_to") == F.last_day("_to")  # months that end with a whole month are whole months
+    months_back = lambda n: F.when(whole, F.last_day(F.add_months("_to", -n))).otherwise(F.add_months("_to", -n))
     ends = {"to": F.col("_to"), "year": F.date_sub(F.trunc("_to", "year"), 1), "m12": months_back(12), "m3": months_back(3)}
     asked = join_null_safe(shown.select(*cells.keys()), last, dates).select(
         *[F.col(k).alias(f"_cell_{k}") for k in dates], *groups,
@@ -460,19 +461,26 @@ def product_name_revenue_rank(m: StarModel) -> DataFrame:
 NO_REGION = "(no region)"
 
 
+def with_region(df: DataFrame) -> DataFrame:
+    """Rows without a region get one of their own, which only users who see every region see."""
+    return df.withColumn("region", F.coalesce("region", F.lit(NO_REGION)))
+
+
+def visible_regions(user_regions: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each ``user_name`` with every ``region`` they may see; a NULL region stands for all ``regions``."""
+    explicit = user_regions.where(F.col("region").isNotNull()).select("user_name", "region")
+    everything = user_regions.where(F.col("region").isNull()).select("user_name").crossJoin(regions.distinct())
+    return explicit.unionByName(everything).distinct()
+
+
 def role_filtered_scorecard(m: StarModel, user_regions: DataFrame) -> DataFrame:
     """What each report user may see: lines, orders, revenue, profit, returned orders and
     targets restricted to their regions (a NULL region row sees every region)."""
     users = user_regions.groupBy("user_name").agg(
         F.min("role_name").alias("role_name"), F.bool_and("sees_customer_names").alias("sees_customer_names")
     )
-    # Lines without a region belong to a region of their own, which only "every region" shows.
-    named = lambda df: df.withColumn("region", F.coalesce("region", F.lit(NO_REGION)))
-    lines, rets, tgts = named(m.lines), named(m.returns), named(m.targets)
-    all_regions = lines.select("region").union(rets.select("region")).union(tgts.select("region")).distinct()
-    explicit = user_regions.where(F.col("region").isNotNull()).select("user_name", "region")
-    everything = user_regions.where(F.col("region").isNull()).select("user_name").crossJoin(all_regions)
-    visible = explicit.unionByName(everything).distinct()
+    lines, rets, tgts = (with_region(df) for df in (m.lines, m.returns, m.targets))
+    visible = visible_regions(user_regions, lines.select("region").union(rets.select("region")).union(tgts.select("region")))
     per_region = lines.groupBy("region").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("rev"), F.sum("profit").alias("pro")
     )

@@ -7,13 +7,16 @@ first; windows without a partition key only ever run over those small frames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import (
-    frac, money, month_name, month_number, pct, pct_r, ratio, rnd, sum_if, times100,
+    count_if, frac, money, month_name, month_number, pct, pct_r, ratio, rnd, sum_if, times100,
 )
 from ..functions.ranking import exact_median
+from .discounts import band_floor
 from .model import StarModel
 
 
@@ -297,3 +300,49 @@ def monthly_moving_average(m: StarModel, months: int = 3) -> DataFrame:
         money(F.avg("rev").over(w.rowsBetween(-(months - 1), 0))).alias("moving_avg_3m"),
     )
 
+
+def restated_months(arrivals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """How far each month has moved since it was first reported, at the end of the month after it.
+
+    ``arrivals`` are clean lines with ``arrived``, the time at which each was first loaded.
+    """
+    first = month_number("arrived") - month_number("order_date") <= 1
+    g = arrivals.where(F.col("order_date").between(F.lit(start), F.lit(end))).groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
+        F.coalesce(sum_if(first, F.col("sales")), F.lit(0)).alias("r0"), sum_if(first, F.col("profit")).alias("p0"), F.coalesce(F.sum("sales"), F.lit(0)).alias("r1"),
+        F.sum("profit").alias("p1"), count_if(~first).alias("late_lines"), F.max(F.date_format("arrived", "yyyy-MM")).alias("last_arrival"),
+    )
+    return g.select(
+        "year_month", money("r0").alias("revenue_first"), money("r1").alias("revenue_now"), pct_r(F.col("r1") - F.col("r0"), "r0", 2).alias("revenue_change_pct"),
+        rnd(ratio("p0", "r0"), 4, 12).alias("margin_first"), rnd(ratio("p1", "r1"), 4, 12).alias("margin_now"), "late_lines", "last_arrival",
+    )
+
+
+GAP_STEPS = ("revenue growth", "product mix", "regional mix", "discounting", "returns")
+
+
+def profit_gap_waterfall(m: StarModel, base: int = 2023, current: int = 2024) -> DataFrame:
+    """Why profit lags behind revenue: the profit change between two years, split step by step.
+
+    Each step groups the lines by one more attribute and asks what profit the current revenue
+    would make at the base year's margins per group; its amount is the change that the finer
+    grouping makes. The rest changed inside the groups. The lines are read once: coarser
+    groups are sums of the finest ones.
+    """
+    attributes = ["sub_category", "region", "discount_band", "is_returned"]
+    money_of = lambda year, c: F.coalesce(sum_if(F.col("year") == year, F.col(c)), F.lit(0)).cast("decimal(24,4)")
+    cells = m.lines.where(F.col("year").isin(base, current)).withColumn("discount_band", band_floor()).groupBy(*attributes).agg(
+        money_of(base, "sales").alias("r0"), money_of(base, "profit").alias("p0"), money_of(current, "sales").alias("r1"), money_of(current, "profit").alias("p1"),
+        count_if(F.col("year") == current).alias("n1"),
+    )
+    levels = cells.withColumn("level", F.explode(F.array(*map(F.lit, range(len(attributes) + 1)))))
+    levels = levels.withColumns({a: F.when(F.col("level") > i, F.col(a)) for i, a in enumerate(attributes)})
+    groups = levels.groupBy("level", *attributes).agg(*[F.sum(c).cast("double").alias(c) for c in ("r0", "p0", "r1", "p1")], F.sum("n1").alias("n1"))
+    kept = F.when(F.col("r0") == 0, F.col("p1")).otherwise(F.try_divide(F.col("r1") * F.col("p0"), F.col("r0")))
+    expected = groups.groupBy("level").agg(F.coalesce(sum_if(F.col("n1") > 0, kept), F.lit(0.0)).alias("k"), F.sum("p0").alias("p0"), F.sum("p1").alias("p1"))
+    one = expected.agg(F.max("p0").alias("p0"), F.max("p1").alias("p1"), *[F.max(F.when(F.col("level") == i, F.col("k"))).alias(f"k{i}") for i in range(len(GAP_STEPS))])
+    marks = ["p0", *[f"k{i}" for i in range(len(GAP_STEPS))], "p1"]
+    steps = [("base profit", F.col("p0"), F.col("p0"))]
+    steps += [(name, F.col(b) - F.col(a), F.col(b)) for name, a, b in zip((*GAP_STEPS, "margin within groups"), marks, marks[1:])]
+    steps.append(("current profit", F.col("p1"), F.col("p1")))
+    rows = [F.struct(F.lit(i).alias("step_no"), F.lit(n).alias("step"), x.alias("amount"), total.alias("running_total")) for i, (n, x, total) in enumerate(steps, 1)]
+    return one.where("p0 IS NOT NULL").select(F.inline(F.array(*rows)))

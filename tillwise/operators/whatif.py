@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import count_if, money, pct, pct_r, ratio, rnd, sum_if
+from ..functions.exprs import count_if, frac, money, pct, pct_r, ratio, rnd, sum_if
 from ..functions.joins import join_null_safe
 from .discounts import dec, margin_grid
 from .model import StarModel
@@ -243,3 +243,42 @@ def margin_recovery_by_subcategory(m: StarModel, cap: float = 0.30, survival: fl
     out = recovery_bounds(m.dated(), ["year", "sub_category"], cap, survival)
     return out.withColumn("year", F.col("year").cast("int"))
 
+
+def _outcome(lines: DataFrame, cap: Column) -> DataFrame:
+    """One row: orders with a line above ``cap``, the gain ``G`` of capping them and the stake ``P``."""
+    orders = lines.groupBy("order_id").agg(F.count_if(F.col("discount") > cap).alias("hits"), F.sum(gain(cap)).alias("g"), F.sum("profit").alias("p"))
+    hit = F.col("hits") > 0
+    return orders.agg(count_if(hit).alias("affected"), F.coalesce(F.sum("g"), _zero()).alias("G"), F.coalesce(sum_if(hit, F.col("p")), _zero()).alias("P"))
+
+
+def board_decisions(m: StarModel, at_risk: DataFrame, year: int = 2024, flat: float = 0.30, won_back: float = 0.10) -> DataFrame:
+    """Three decisions with the money that each option could bring.
+
+    1: a flat discount cap, or one per sub-category at its break-even band. 2: full-price
+    margins of each region raised to that of the best one. 3: a share of the ``at_risk``
+    customers (with their lifetime ``profit``) won back.
+    """
+    lines = m.lines.where(F.col("year") == year)
+    none = F.lit(None).cast("decimal(24,4)")
+    caps = [
+        _outcome(of, cap).select(
+            F.lit(1).alias("decision_no"), F.lit(option).alias("option"), "affected", F.col("G").alias("gain"), (-F.col("P")).alias("loss"),
+            ratio("P", F.col("G") + F.col("P")).alias("survival"),
+        )
+        for option, of, cap in (
+            (f"flat {round(flat * 100)}% cap", lines, dec(flat)), ("per sub-category cap", _capped_lines(m, year, breakeven_caps(m)), F.col("cap")),
+        )
+    ]
+    full_price = lines.where("discount = 0").groupBy("region").agg(
+        F.countDistinct("order_id").alias("affected"), F.sum("sales").alias("rev"), F.coalesce(F.sum("profit"), _zero()).alias("pro")
+    ).where("rev > 0").withColumn("margin", frac(ratio("pro", "rev")))
+    best = full_price.agg(F.max("margin").alias("best"))
+    gaps = full_price.crossJoin(F.broadcast(best)).select(
+        F.lit(2), "region", "affected", F.when(F.col("margin") == F.col("best"), 0).otherwise(F.col("best") * F.col("rev") - F.col("pro")), none, none
+    )
+    back = at_risk.agg(F.count(F.lit(1)), (F.coalesce(F.sum("profit"), _zero()) * dec(won_back)).alias("gain")).select(
+        F.lit(3), F.lit(f"win back {round(won_back * 100)}%"), "count(1)", "gain", none, none
+    )
+    return caps[0].union(caps[1]).union(gaps).union(back).select(
+        "decision_no", "option", "affected", money("gain").alias("upper_gain"), money("loss").alias("lower_gain"), rnd("survival", 4, 12).alias("breakeven_survival")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import (
     cleaning, customers, discounts, measures, products, profiling, regions, returns, sales, targets, validation, whatif,
@@ -16,11 +17,12 @@ from ..operators import (
 from ..operators import model as mdl
 from ..operators.model import FACT_LINE_COLUMNS
 from ..session import shared_dir
-from ..sources.raw import RawTables
+from ..sources.raw import ORDER_BUSINESS_COLUMNS, RawTables
 from . import report
-from .analysis import load_model
+from .analysis import load_model, register_views, table_sizes
 from .build import star_schema
 from .monthly import MonthlyStore
+from .user_copies import write_user_extracts
 
 # Sales performance
 
@@ -394,6 +396,39 @@ def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.evaluate(m, names, ["category", "sub_category"], {"year": [m.end.year]}, subtotals=True)
 
 
+def board_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = load_model(spark, data_dir)
+    at_risk = customers.customer_rfm(m).where(F.col("rfm_segment") == customers.AT_RISK)
+    return whatif.board_decisions(m, at_risk)
+
+
+def profit_gap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.profit_gap_waterfall(load_model(spark, data_dir))
+
+
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines arrive when their earliest copy is loaded."""
+    copies = RawTables.load(spark, data_dir).order_lines.groupBy(*ORDER_BUSINESS_COLUMNS).agg(F.min("loaded_at").alias("arrived"))
+    clean = cleaning.classify_order_lines(copies).where("reject_reason IS NULL").selectExpr(*cleaning.clean_columns_sql(), "arrived")
+    return sales.restated_months(clean, mdl.DEFAULT_START, mdl.DEFAULT_END)
+
+
+def model_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the model's views; returns each with its row count."""
+    names = register_views(star_schema(spark, data_dir))
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in names))
+
+
+def model_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_sizes(star_schema(spark, data_dir))
+
+
+def user_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report user's copy of the model; returns the lines of all copies."""
+    folder = f"{shared_dir(spark)}/user-extracts-{uuid.uuid4().hex}"
+    return write_user_extracts(star_schema(spark, data_dir), RawTables.load(spark, data_dir).user_regions, folder)["lines"]
+
+
 def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.product_detail(load_model(spark, data_dir))
 

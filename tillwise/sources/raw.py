@@ -58,16 +58,26 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a UTF-8 CSV extract with a header; columns bind by position to ``schema``."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, damaged: str | None = None) -> DataFrame:
+    """Read UTF-8 CSV extracts with a header line; columns bind by position to ``schema``.
+
+    Values come back unchanged, quoted line breaks included; empty text is NULL. Each file is
+    read by one task, since only its start tells which line breaks are quoted, so large
+    extracts should come in several files. With ``damaged``, a column of that name holds the
+    whole record where it has too few or too many values, and NULL elsewhere.
+    """
+    wanted = T.StructType([*schema.fields, *([T.StructField(damaged, T.StringType())] if damaged else [])])
+    reader = spark.read.schema(wanted).options(header=True, multiLine=True, escape='"', encoding="UTF-8", mode="PERMISSIVE")
+    read = (reader.option("columnNameOfCorruptRecord", damaged) if damaged else reader).csv(path)
+    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return read.withColumns(texts)
+
+
+def read_csv_extracts(spark: SparkSession, folder: str, damaged: str | None = None) -> DataFrame:
+    """The order lines of all CSV extracts in ``folder``, which has one subfolder
+    ``source_file=<name>`` of files per extract."""
+    business = T.StructType([T.StructField(c, T.StringType()) for c in [*ORDER_BUSINESS_COLUMNS, "source_file"]])
+    return read_raw_csv(spark, folder, business, damaged)
 
 
 def read_raw_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
