@@ -222,7 +222,7 @@ def fit_toxicity(
     def numbers(found: pa.Array) -> pa.Array:
         return pa.array([sorted(number[w] for w in words if w in number) for words in found.to_pylist()], pa.list_(pa.int32()))
 
-    rows = sample.select(numbers("features").alias("known"), "toxic", "times").orderBy("known", "toxic").collect()
+    rows = sorted(sample.select(numbers("features").alias("known"), "toxic", "times").collect())
     swaps = (
         sample.select("times", F.explode("changes").alias("c")).groupBy("c.lost", "c.gained").agg(F.sum("times").alias("copies"))
         .orderBy("lost", "gained").collect()
