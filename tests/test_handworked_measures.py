@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from handmade import line, model, one
-from tillwise.operators import products, regions, whatif
+from tillwise.operators import products, regions, validation, whatif
 from tillwise.operators.measures import evaluate
+from tillwise.plans.analysis import analysis_model
+from tillwise.plans.build import star_schema
 
 
 def day(month, d, year=2024):
@@ -89,3 +91,26 @@ def test_lines_without_a_sub_category_are_capped_and_compared(spark):
 def test_a_share_of_exactly_eighty_percent_counts(spark):
     m = model(spark, [line("A", "c1", "2.76", 0, 1, product="P-1"), line("B", "c1", "0.69", 0, 1, product="P-2")])
     assert one(products.pareto_threshold(m))["products_to_reach_share"] == 1
+
+
+def test_a_returned_order_counts_in_every_sub_category_it_touches(spark):
+    rows = [line("A", "c1", 10, 0, 1, product="P-1"), line("A", "c1", 10, 0, 1, product="P-2", sub_category="Desks"), line("B", "c1", 10, 0, 1, product="P-1")]
+    got = values(evaluate(model(spark, rows, ["A"]), ["Returned Orders", "Return Rate %"], ["sub_category"]), "sub_category")
+    assert got == {("Chairs",): {"Returned Orders": 1, "Return Rate %": 0.5}, ("Desks",): {"Returned Orders": 1, "Return Rate %": 1}}
+
+
+def test_measures_reproduce_the_gate_values(spark, data_root):
+    schema = star_schema(spark, f"{data_root}/odd", dt.date(1990, 1, 1), dt.date(2099, 12, 31))  # no line lies outside
+    gates = {r["gate"]: r["value"] for r in validation.gate_values(schema).collect()}
+    m = analysis_model(schema)
+    total = {
+        "revenue": "Revenue", "profit": "Profit", "margin": "Margin %", "units": "Units", "order_lines": "Order Lines", "orders": "Orders", "customers": "Customers",
+        "aov": "AOV", "returned_orders": "Returned Orders", "return_rate": "Return Rate %", "net_revenue": "Net Revenue", "revenue_at_30_plus": "Revenue at 30%+ Discount",
+        "profit_at_30_plus": "Profit at 30%+ Discount", "profit_at_50_plus": "Profit at 50%+ Discount", "repeat_customers": "Repeat Customers", "repeat_rate": "Repeat Rate %",
+        "avg_lines_per_order": "Avg Lines per Order", "revenue_per_customer": "Revenue per Customer", "recovery_upper": "Margin Recovery (Upper)", "recovery_lower": "Margin Recovery (Lower)",
+    }
+    found = one(evaluate(m, list(total.values())))
+    assert {g: found[name] for g, name in total.items()} == {g: pytest.approx(float(gates[g]), abs=1e-4) for g in total}
+    assert one(evaluate(m, ["Revenue"], filters={"region": ["West"]}))["Revenue"] == pytest.approx(float(gates["revenue_west"]))
+    assert one(evaluate(m, ["Revenue"], filters={"category": ["Furniture"]}))["Revenue"] == pytest.approx(float(gates["revenue_furniture"]))
+    assert len(gates) == 28 and gates["aov_per_line"] != gates["aov"]

@@ -130,12 +130,8 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str, par
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value).asc()]
     ranked = row_number_global(base, order, "_med_rank", partitions)
     stats = ranked.groupBy(*group_cols).agg(F.min("_med_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    pos = F.col("_med_rank") - F.col("_first") + 1
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    return (
-        ranked.join(stats, group_cols)
-        .where((pos == lo) | (pos == hi))
-        .groupBy(*group_cols)
-        .agg(F.avg(value).alias(out))
-    )
+    # One or two ranks per group are looked up by rank, so no group gathers in one task.
+    lo = F.col("_first") + F.floor((F.col("_n") + 1) / 2) - 1
+    hi = F.col("_first") + F.floor(F.col("_n") / 2)
+    middle = stats.select(*group_cols, F.explode(F.array_distinct(F.array(lo, hi))).alias("_med_rank"))
+    return ranked.select("_med_rank", value).join(middle, "_med_rank").groupBy(*group_cols).agg(F.avg(value).alias(out))

@@ -203,17 +203,19 @@ def _as_number(column: str, shape: str, dtype: str) -> Column:
     return F.when(v.rlike(shape), v.try_cast(dtype))
 
 
-def range_violations(lines: DataFrame) -> DataFrame:
+def range_violations(lines: DataFrame, detail: bool = False) -> DataFrame:
     """Among well-formed raw numbers: quantities <= 0, discounts outside [0, 1], negative
-    sales and negative profit (reported, not an error)."""
+    sales and negative profit (reported, not an error). Counts per rule, or with ``detail``
+    the rows that break one, each with ``rule_names``."""
     q = _as_number("quantity", INTEGER_SHAPE, "bigint")
     d = _as_number("discount", DECIMAL_SHAPE, "decimal(20,4)")
     s = _as_number("sales", DECIMAL_SHAPE, "decimal(24,4)")
     p = _as_number("profit", DECIMAL_SHAPE, "decimal(24,4)")
-    g = lines.agg(
-        count_if(q <= 0).alias("quantity_non_positive"), count_if((d < 0) | (d > 1)).alias("discount_out_of_range"),
-        count_if(s < 0).alias("sales_negative"), count_if(p < 0).alias("profit_negative"),
-    )
+    rules = {"quantity_non_positive": q <= 0, "discount_out_of_range": (d < 0) | (d > 1), "sales_negative": s < 0, "profit_negative": p < 0}
+    if detail:
+        broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+        return lines.withColumn("rule_names", broken).where(F.size("rule_names") > 0)
+    g = lines.agg(*[count_if(rule).alias(name) for name, rule in rules.items()])
     return g.unpivot([], g.columns, "rule_name", "violations")
 
 

@@ -6,7 +6,9 @@ default parameters of its operator; call the operator directly for others.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from ..operators import (
     cleaning, customers, discounts, measures, products, profiling, regions, returns, sales, targets, validation, whatif,
 )
 from ..operators import model as mdl
-from ..operators.model import FACT_LINE_COLUMNS
+from ..operators.model import FACT_LINE_COLUMNS, StarModel
 from ..session import shared_dir
 from ..sources.raw import ORDER_BUSINESS_COLUMNS, RawTables
 from . import report
@@ -24,367 +26,132 @@ from .build import star_schema
 from .monthly import MonthlyStore
 from .user_copies import write_user_extracts
 
-# Sales performance
-
-
-def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_kpis(load_model(spark, data_dir))
-
-
-def monthly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.monthly_yoy(load_model(spark, data_dir))
-
-
-def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.period_growth(load_model(spark, data_dir))
-
-
-def rebased_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.rebased_index(load_model(spark, data_dir))
-
-
-def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.profit_bridge(load_model(spark, data_dir))
 
+def on_model(operator: Callable[[StarModel], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that applies ``operator`` with its defaults to the model of a data folder."""
 
-def margin_mix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.margin_mix_rate(load_model(spark, data_dir))
+    @functools.wraps(operator)
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return operator(load_model(spark, data_dir))
 
+    return job
 
-def profit_change_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.profit_change_contribution(load_model(spark, data_dir))
 
+# Sales performance
 
-def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.seasonality(load_model(spark, data_dir))
-
-
-def order_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.order_value_stats(load_model(spark, data_dir))
-
-
-def order_value_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.order_value_median_approx(load_model(spark, data_dir))
-
-
-def monthly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.monthly_moving_average(load_model(spark, data_dir))
-
+sales_kpis = on_model(sales.sales_kpis)
+monthly_yoy = on_model(sales.monthly_yoy)
+period_growth = on_model(sales.period_growth)
+rebased_index = on_model(sales.rebased_index)
+profit_bridge = on_model(sales.profit_bridge)
+margin_mix_rate = on_model(sales.margin_mix_rate)
+profit_change_contribution = on_model(sales.profit_change_contribution)
+seasonality = on_model(sales.seasonality)
+order_value_stats = on_model(sales.order_value_stats)
+order_value_median_approx = on_model(sales.order_value_median_approx)
+monthly_moving_average = on_model(sales.monthly_moving_average)
 
 # Products
 
-
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.category_performance(load_model(spark, data_dir))
-
-
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.top_products(load_model(spark, data_dir))
-
-
-def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.loss_making_products(load_model(spark, data_dir))
-
-
-def loss_making_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.loss_making_summary(load_model(spark, data_dir))
-
-
-def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.category_trend(load_model(spark, data_dir))
-
-
-def margin_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.margin_excluding(load_model(spark, data_dir))
-
-
-def margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.margin_by_year(load_model(spark, data_dir))
-
-
-def revenue_margin_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.revenue_margin_quadrants(load_model(spark, data_dir))
-
-
-def high_revenue_low_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.high_revenue_low_margin(load_model(spark, data_dir))
-
-
-def chronic_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.chronic_underperformers(load_model(spark, data_dir))
-
-
-def pareto_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.pareto_threshold(load_model(spark, data_dir))
-
-
-def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.pareto_curve(load_model(spark, data_dir))
-
+category_performance = on_model(products.category_performance)
+top_products = on_model(products.top_products)
+loss_making_products = on_model(products.loss_making_products)
+loss_making_summary = on_model(products.loss_making_summary)
+category_trend = on_model(products.category_trend)
+margin_excluding = on_model(products.margin_excluding)
+margin_by_year = on_model(products.margin_by_year)
+revenue_margin_quadrants = on_model(products.revenue_margin_quadrants)
+high_revenue_low_margin = on_model(products.high_revenue_low_margin)
+chronic_underperformers = on_model(products.chronic_underperformers)
+pareto_threshold = on_model(products.pareto_threshold)
+pareto_curve = on_model(products.pareto_curve)
 
 # Discounts
 
-
-def discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.discount_trend(load_model(spark, data_dir))
-
-
-def discount_band_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.discount_band_margin(load_model(spark, data_dir))
-
-
-def deep_discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.deep_discount_cost(load_model(spark, data_dir))
-
-
-def deep_discount_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.deep_discount_by_year(load_model(spark, data_dir))
-
-
-def discount_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.discount_tiers(load_model(spark, data_dir))
-
-
-def discount_margin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.discount_margin_grid(load_model(spark, data_dir))
-
-
-def margin_sign_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.margin_sign_flips(load_model(spark, data_dir))
-
-
-def negative_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.negative_band_summary(load_model(spark, data_dir))
-
-
-def margin_by_discount_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.margin_by_discount_band(load_model(spark, data_dir))
-
+discount_trend = on_model(discounts.discount_trend)
+discount_band_margin = on_model(discounts.discount_band_margin)
+deep_discount_cost = on_model(discounts.deep_discount_cost)
+deep_discount_by_year = on_model(discounts.deep_discount_by_year)
+discount_tiers = on_model(discounts.discount_tiers)
+discount_margin_grid = on_model(discounts.discount_margin_grid)
+margin_sign_flips = on_model(discounts.margin_sign_flips)
+negative_band_summary = on_model(discounts.negative_band_summary)
+margin_by_discount_band = on_model(discounts.margin_by_discount_band)
 
 # Discount-cap what-if
 
-
-def cap_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.cap_exposure(load_model(spark, data_dir))
-
-
-def cap_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.cap_bounds(load_model(spark, data_dir))
-
-
-def cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.cap_sensitivity(load_model(spark, data_dir))
-
-
-def cap_breakeven_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.cap_breakeven_survival(load_model(spark, data_dir))
-
-
-def breakeven_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.breakeven_caps(load_model(spark, data_dir))
-
-
-def subcategory_cap_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.subcategory_cap_bounds(load_model(spark, data_dir))
-
-
-def compare_cap_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.compare_cap_policies(load_model(spark, data_dir))
-
-
-def full_price_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.full_price_erosion(load_model(spark, data_dir))
-
-
-def full_price_margin_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.full_price_margin_by_region(load_model(spark, data_dir))
-
-
-def margin_recovery_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.margin_recovery_by_subcategory(load_model(spark, data_dir))
-
+cap_exposure = on_model(whatif.cap_exposure)
+cap_bounds = on_model(whatif.cap_bounds)
+cap_sensitivity = on_model(whatif.cap_sensitivity)
+cap_breakeven_survival = on_model(whatif.cap_breakeven_survival)
+breakeven_caps = on_model(whatif.breakeven_caps)
+subcategory_cap_bounds = on_model(whatif.subcategory_cap_bounds)
+compare_cap_policies = on_model(whatif.compare_cap_policies)
+full_price_erosion = on_model(whatif.full_price_erosion)
+full_price_margin_by_region = on_model(whatif.full_price_margin_by_region)
+margin_recovery_by_subcategory = on_model(whatif.margin_recovery_by_subcategory)
 
 # Customers
 
-
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.top_customers(load_model(spark, data_dir))
-
-
-def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_concentration(load_model(spark, data_dir))
-
-
-def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.repeat_rate(load_model(spark, data_dir))
-
-
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.cohort_retention(load_model(spark, data_dir))
-
-
-def acquisition_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.acquisition_windows(load_model(spark, data_dir))
-
-
-def cohort_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.cohort_quality(load_model(spark, data_dir))
-
-
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_rfm(load_model(spark, data_dir))
-
-
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.rfm_segments(load_model(spark, data_dir))
-
-
-def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.win_back_list(load_model(spark, data_dir))
-
-
-def at_risk_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.at_risk_value(load_model(spark, data_dir))
-
-
-def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_activity(load_model(spark, data_dir))
-
-
-def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.order_frequency(load_model(spark, data_dir))
-
-
-def repeat_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.repeat_customers_by_year(load_model(spark, data_dir))
-
-
-def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.new_customers_by_month(load_model(spark, data_dir))
-
+top_customers = on_model(customers.top_customers)
+customer_concentration = on_model(customers.customer_concentration)
+repeat_rate = on_model(customers.repeat_rate)
+cohort_retention = on_model(customers.cohort_retention)
+acquisition_windows = on_model(customers.acquisition_windows)
+cohort_quality = on_model(customers.cohort_quality)
+customer_rfm = on_model(customers.customer_rfm)
+rfm_segments = on_model(customers.rfm_segments)
+win_back_list = on_model(customers.win_back_list)
+at_risk_value = on_model(customers.at_risk_value)
+customer_activity = on_model(customers.customer_activity)
+order_frequency = on_model(customers.order_frequency)
+repeat_customers_by_year = on_model(customers.repeat_customers_by_year)
+new_customers_by_month = on_model(customers.new_customers_by_month)
 
 # Regions
 
-
-def region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_scorecard(load_model(spark, data_dir))
-
-
-def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_growth(load_model(spark, data_dir))
-
-
-def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.top_states(load_model(spark, data_dir))
-
-
-def loss_making_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.loss_making_states(load_model(spark, data_dir))
-
-
-def region_share_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_share_gap(load_model(spark, data_dir))
-
-
-def region_vs_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_vs_company(load_model(spark, data_dir))
-
-
-def region_profit_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_profit_contribution(load_model(spark, data_dir))
-
-
-def mix_adjusted_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.mix_adjusted_margin(load_model(spark, data_dir))
-
-
-def region_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_cagr(load_model(spark, data_dir))
-
-
-def share_of_total_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.share_of_total_by_subcategory(load_model(spark, data_dir))
-
+region_scorecard = on_model(regions.region_scorecard)
+region_growth = on_model(regions.region_growth)
+top_states = on_model(regions.top_states)
+loss_making_states = on_model(regions.loss_making_states)
+region_share_gap = on_model(regions.region_share_gap)
+region_vs_company = on_model(regions.region_vs_company)
+region_profit_contribution = on_model(regions.region_profit_contribution)
+mix_adjusted_margin = on_model(regions.mix_adjusted_margin)
+region_cagr = on_model(regions.region_cagr)
+share_of_total_by_subcategory = on_model(regions.share_of_total_by_subcategory)
 
 # Returns
 
-
-def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_summary(load_model(spark, data_dir))
-
-
-def gross_to_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.gross_to_net(load_model(spark, data_dir))
-
-
-def return_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_rate_trend(load_model(spark, data_dir))
-
-
-def return_rate_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_rate_by(load_model(spark, data_dir))
-
-
-def top_returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.top_returned_products(load_model(spark, data_dir))
-
-
-def returned_profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.returned_profit_by_year(load_model(spark, data_dir))
-
-
-def returned_vs_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.returned_vs_kept(load_model(spark, data_dir))
-
-
-def return_rank_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_rank_overlap(load_model(spark, data_dir))
-
+return_summary = on_model(returns.return_summary)
+gross_to_net = on_model(returns.gross_to_net)
+return_rate_trend = on_model(returns.return_rate_trend)
+return_rate_by = on_model(returns.return_rate_by)
+top_returned_products = on_model(returns.top_returned_products)
+returned_profit_by_year = on_model(returns.returned_profit_by_year)
+returned_vs_kept = on_model(returns.returned_vs_kept)
+return_rank_overlap = on_model(returns.return_rank_overlap)
 
 # Targets
 
-
-def target_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_vs_actual(load_model(spark, data_dir))
-
-
-def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_attainment(load_model(spark, data_dir))
-
-
-def target_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_year(load_model(spark, data_dir))
-
-
-def target_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_completeness(load_model(spark, data_dir))
-
-
-def target_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_plausibility(load_model(spark, data_dir))
+target_vs_actual = on_model(targets.target_vs_actual)
+target_attainment = on_model(targets.target_attainment)
+target_year = on_model(targets.target_year)
+target_completeness = on_model(targets.target_completeness)
+target_plausibility = on_model(targets.target_plausibility)
 
 
 def target_unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.target_unit_repairs(star_schema(spark, data_dir).fact_target)
 
 
-def target_measures_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targets.target_measures_by_region(load_model(spark, data_dir))
-
+target_measures_by_region = on_model(targets.target_measures_by_region)
 
 # Report measures
 
-
-def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.headline_kpis(load_model(spark, data_dir))
-
-
-def time_intelligence_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.time_intelligence_by_month(load_model(spark, data_dir))
-
-
-def product_name_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.product_name_revenue_rank(load_model(spark, data_dir))
+headline_kpis = on_model(measures.headline_kpis)
+time_intelligence_by_month = on_model(measures.time_intelligence_by_month)
+product_name_revenue_rank = on_model(measures.product_name_revenue_rank)
 
 
 def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,8 +169,7 @@ def board_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return whatif.board_decisions(m, at_risk)
 
 
-def profit_gap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.profit_gap_waterfall(load_model(spark, data_dir))
+profit_gap_waterfall = on_model(sales.profit_gap_waterfall)
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,9 +195,7 @@ def user_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_user_extracts(star_schema(spark, data_dir), RawTables.load(spark, data_dir).user_regions, folder)["lines"]
 
 
-def product_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.product_detail(load_model(spark, data_dir))
-
+product_detail = on_model(measures.product_detail)
 
 # Cleaning, quarantine and the keyed model
 
@@ -567,6 +331,10 @@ def duplicate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_versions(_raw(spark, data_dir).order_lines)
 
 
+def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_summary(duplicate_versions(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_raw(spark, data_dir).order_lines)
 
@@ -645,20 +413,10 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.refresh(spark, load_model(spark, data_dir), _raw(spark, data_dir).user_regions)
 
 
-def profit_change_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.profit_change_by_month(load_model(spark, data_dir))
-
-
-def margin_mix_rate_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.margin_mix_rate_total(load_model(spark, data_dir))
-
-
-def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.quarterly_growth(load_model(spark, data_dir))
-
-
-def mix_adjusted_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.mix_adjusted_margin_by_year(load_model(spark, data_dir))
+profit_change_by_month = on_model(sales.profit_change_by_month)
+margin_mix_rate_total = on_model(sales.margin_mix_rate_total)
+quarterly_growth = on_model(sales.quarterly_growth)
+mix_adjusted_margin_by_year = on_model(regions.mix_adjusted_margin_by_year)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
