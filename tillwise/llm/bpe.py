@@ -132,7 +132,7 @@ class PrefixEncoder(dict):
         if data in self.whole:
             return [self.whole[data]]
         if len(data) <= SHORT:
-            if len(self.last_tokens) >= 2 * MEMO_ENTRIES:
+            if len(self.last_tokens) >= MEMO_ENTRIES // 2:
                 self.last_tokens.clear()
             ids, last_tokens, length = [], self.last_tokens, self.length
             while data:
