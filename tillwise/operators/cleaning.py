@@ -111,6 +111,13 @@ def distinct_order_lines(raw: DataFrame) -> DataFrame:
     return classify_order_lines(raw.select(*ORDER_BUSINESS_COLUMNS).distinct()).select(*ORDER_BUSINESS_COLUMNS, "reject_reason")
 
 
+def first_copies(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw line with the load columns of its earliest copy (then the
+    smallest file name)."""
+    first = raw.groupBy(*ORDER_BUSINESS_COLUMNS).agg(F.min(F.struct("loaded_at", "source_file")).alias("_first"))
+    return first.select(*ORDER_BUSINESS_COLUMNS, "_first.source_file", "_first.loaded_at")
+
+
 def rejected_lines(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """The quarantine: each distinct rejected line as received, the reason, and the run timestamp.
 

@@ -24,7 +24,8 @@ from .. import __version__
 from ..operators import model as mdl
 from ..operators import validation
 from ..operators.cleaning import (
-    clean_lines, clean_returns, distinct_order_lines, parse_order_lines, rejected_lines, with_line_key,
+    classify_order_lines, clean_lines, clean_returns, distinct_order_lines, first_copies, parse_order_lines, rejected_lines,
+    with_line_key,
 )
 from ..session import shared_dir
 from ..sources.raw import RawTables, files_version
@@ -94,6 +95,11 @@ class StarSchema:
         """Every distinct raw line with the reason that rejects it, if any."""
         return self._stored("staged", lambda: distinct_order_lines(self.raw.order_lines))
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """The clean lines with the file and load time of their earliest copy."""
+        return self._stored("arrivals", lambda: clean_lines(classify_order_lines(first_copies(self.raw.order_lines)), keep_load_columns=True))
+
     @cached_property
     def rejected(self) -> DataFrame:
         return self._stored("rejected", lambda: rejected_lines(self.raw.order_lines, self.run_ts))

@@ -6,6 +6,7 @@ default parameters of its operator; call the operator directly for others.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import uuid
 from collections.abc import Callable
@@ -20,12 +21,14 @@ from ..operators import model as mdl
 from ..operators.model import FACT_LINE_COLUMNS, StarModel
 from ..session import shared_dir
 from ..sources.raw import ORDER_BUSINESS_COLUMNS, RawTables
-from . import report
+from . import changes, report
 from .analysis import load_model, register_views, table_sizes
 from .build import star_schema
 from .monthly import MonthlyStore
 from .user_copies import write_user_extracts
 
+YEAR_END_CLOSE = dt.date(2025, 2, 1)  # extracts loaded from this day on came after the books of 2024 were closed
+
 
 def on_model(operator: Callable[[StarModel], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """The job that applies ``operator`` with its defaults to the model of a data folder."""
@@ -185,6 +188,11 @@ def model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in names))
 
 
+def model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What extracts loaded since the year-end close changed in the model."""
+    return changes.model_changes(star_schema(spark, data_dir), YEAR_END_CLOSE)
+
+
 def model_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sizes(star_schema(spark, data_dir))
 
