@@ -5,7 +5,8 @@ keeps helps: a site that mostly publishes good text rarely publishes junk. The m
 evidence of all documents of a host, and of each path on it, is taken as data about the
 site's true share of good documents. These shares are shrunk: a path towards its host, a
 host towards the whole corpus, and the more so the fewer documents it has. How strongly is
-read from the corpus itself, by how much shares differ between sites beyond chance.
+read from the corpus itself, by how much shares differ between sites beyond chance. A
+document's own evidence is left out of its site's, so that it counts once.
 
 Defined cases: a null text counts as empty; null hosts or paths form a site of their own.
 """
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from .common import materialise
+from .url_filter import with_host_and_path
 
 SAMPLE_ROWS = 20_000  # labelled documents that the classifier is fitted to, chosen by a hash of their id
 STEPS = 60
 RIDGE = 1e-3
-SURE = 6.0  # log-odds beyond which one document's evidence counts no more
 
 _UPPER = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
@@ -81,43 +82,68 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(sites: DataFrame, towards: str, total: float, name: str) -> DataFrame:
-    """``sites`` (n, good) with the posterior share ``name`` of good documents.
+def with_sites(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, source, lang) with ``host`` and ``path``, those of the page that it was taken from.
 
-    The prior is worth as many documents as fits the spread of shares between sites: with
-    mean m and variance v of the true shares, m (1 - m) / v - 1. The spread that chance
-    alone would give is taken off first.
+    The last number in the path of a page's url is the id of its document; the path counts up
+    to its first section, the host without ``www.`` or ``m.``. Of several pages the first in
+    alphabetical order counts. For documents without a page, source and language stand in.
+    """
+    site = F.struct(F.regexp_replace("host", r"^(www|m)\.", "").alias("host"), F.regexp_extract("path", "^/[^/]*", 0).alias("path"))
+    sites = (
+        with_host_and_path(pages.select("url"))
+        .select(F.regexp_extract("path", r"/([0-9]+)[^0-9]*$", 1).try_cast("long").alias("_page_of"), site.alias("_site"))
+        .where("_page_of IS NOT NULL").groupBy("_page_of").agg(F.min("_site").alias("_site"))
+    )
+    on_page = F.col("_site").isNotNull()
+    return docs.select("doc_id", "text", "source", "lang").join(sites, F.col("doc_id") == F.col("_page_of"), "left").select(
+        "doc_id", "text", F.when(on_page, F.col("_site.host")).otherwise(F.col("source")).alias("host"),
+        F.when(on_page, F.col("_site.path")).otherwise(F.col("lang")).alias("path"),
+    )
+
+
+def _prior_worth(sites: DataFrame, towards: Column, total: float) -> float:
+    """How many documents the prior of ``sites`` (n, good) is worth, given the share
+    ``towards`` which each is shrunk.
+
+    It fits the spread of shares between sites: with mean m and variance v of the true
+    shares, m (1 - m) / v - 1. The spread that chance alone would give is taken off first.
     """
     seen = F.col("good") / F.col("n")
     spread, chance, weight = sites.agg(
-        F.sum(F.col("n") * (seen - F.col(towards)) ** 2), F.sum(F.col(towards) * (1 - F.col(towards))), F.sum("n")
+        F.sum(F.col("n") * (seen - towards) ** 2), F.sum(towards * (1 - towards)), F.sum("n")
     ).first()
     between = max(1e-6, ((spread or 0) - (chance or 0)) / max(1.0, float(weight or 0)))
-    worth = max(1.0, total * (1 - total) / between - 1)
-    return sites.withColumn(name, (F.col("good") + worth * F.col(towards)) / (F.col("n") + worth))
+    return max(1.0, total * (1 - total) / between - 1)
 
 
 def score_quality(docs: DataFrame, classifier: list[float], host: str, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``classifier_score`` from its text alone, the
-    ``host_share`` and ``path_share`` of good documents after shrinking, ``score`` from all
-    of them (0 to 1) and ``keep`` (a score of 0.5 or more)."""
+    ``host_share`` and ``path_share`` of good documents among the others there after
+    shrinking, ``score`` from all of them (0 to 1) and ``keep`` (a score of 0.5 or more)."""
     bias, *weights = classifier
     x = F.col("x")
     own = sum((F.get(x, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(bias))
     alone = docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"), measures(F.col("text").cast("binary")).alias("x"))
     alone = materialise(
-        alone.select("doc_id", F.struct("host", "path").alias("site"), F.greatest(F.lit(-SURE), F.least(F.lit(SURE), own)).alias("odds"))
-        .withColumn("p", 1 / (1 + F.exp(-F.col("odds")))),
+        alone.select("doc_id", F.struct("host", "path").alias("site"), own.alias("odds")).withColumn("p", 1 / (1 + F.exp(-F.col("odds")))),
         "quality",
     )
     paths = materialise(alone.groupBy("site").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")), "quality-sites")
     n, good = paths.agg(F.sum("n"), F.sum("good")).first()
     total = min(0.999, max(0.001, good / n)) if n else 0.5
-    hosts = paths.groupBy(F.struct("site.host").alias("of")).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    hosts = _shrunk(hosts.withColumn("total", F.lit(total)), "total", total, "host_share").select("of", "host_share")
-    sites = paths.join(hosts, F.struct("site.host") == F.col("of")).drop("of")
-    sites = materialise(_shrunk(sites, "host_share", total, "path_share").select("site", "host_share", "path_share"), "quality-sites")
-    odds = F.col("odds") + _odds(F.col("path_share")) - _odds(F.lit(total))
-    return alone.join(sites, "site").select(
-        "doc_id", F.col("p").alias("classifier_score"), "host_share", "path_share", (1 / (1 + F.exp(-odds))).alias("score")
-    ).withColumn("keep", F.col("score") >= 0.5)
+
+    def share(among: str, worth: float, towards: Column, without: Column = F.lit(0), fewer: int = 0) -> Column:
+        return (F.col(f"{among}good") - without + worth * towards) / (F.col(f"{among}n") - fewer + worth)
+
+    hosts = paths.groupBy(F.struct("site.host").alias("of")).agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
+    host_worth = _prior_worth(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good")), F.lit(total), total)
+    sites = materialise(paths.join(hosts, F.struct("site.host") == F.col("of")).drop("of"), "quality-sites")
+    path_worth = _prior_worth(sites, share("host_", host_worth, F.lit(total)), total)
+    return (
+        alone.join(sites, "site")
+        .withColumn("host_share", share("host_", host_worth, F.lit(total), F.col("p"), 1))
+        .withColumn("path_share", share("", path_worth, F.col("host_share"), F.col("p"), 1))
+        .withColumn("score", 1 / (1 + F.exp(_odds(F.lit(total)) - F.col("odds") - _odds(F.col("path_share")))))
+        .select("doc_id", F.col("p").alias("classifier_score"), "host_share", "path_share", "score", (F.col("score") >= 0.5).alias("keep"))
+    )

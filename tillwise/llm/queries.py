@@ -37,11 +37,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality from its text and from the source and language section
-    that it comes from."""
+    """Score every document's quality from its text and from the site that it was taken from."""
     docs = read_table(spark, data_dir, "documents")
     classifier = quality.fit_classifier(docs, read_table(spark, data_dir, "labels"))
-    return quality.score_quality(docs, classifier, host="source", path="lang")
+    return quality.score_quality(quality.with_sites(docs, read_table(spark, data_dir, "pages")), classifier, host="host", path="path")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,19 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# Formats that services publish for their tokens and keys, each with a prefix of its own.
+TOKEN_RULES = (
+    Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
+    Rule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("login", r"://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"),
+    Rule("npm", r"npm_[A-Za-z0-9]{36}"),
+    Rule("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{24,}"),
+)
+ALL_RULES = RULES + TOKEN_RULES
 
 
 def _strings(nodes) -> tuple[set[str] | None, list[set[str]]]:
@@ -68,7 +81,7 @@ def _strings(nodes) -> tuple[set[str] | None, list[set[str]]]:
         name, options, inner = str(op), None, []
         if name == "LITERAL":
             options = {chr(value).lower()}
-        elif name == "IN" and all(str(o) == "LITERAL" for o, _ in value) and len(value) <= 4:
+        elif name == "IN" and all(str(o) == "LITERAL" for o, _ in value):
             options = {chr(v).lower() for _, v in value}
         elif name == "SUBPATTERN":
             options, inner = _strings(value[3])
@@ -159,7 +172,7 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     ).otherwise(none)
 
 
-def add_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
+def add_secrets(docs: DataFrame, rules: tuple[Rule, ...] = ALL_RULES, name: str = "secrets") -> DataFrame:
     """``docs`` with an array column ``name`` of all secrets: struct(start, place, end, kind),
     in order of start and then of the rules."""
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
@@ -183,21 +196,21 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = ALL_RULES) -> DataFrame:
     """One row per document: ``doc_id``, the number of secrets of each kind (``n_<kind>``),
     ``spans`` (``kind:start:end`` of all, comma-joined) and ``base_sha256``, the digest of
-    the spans of the standard kinds."""
+    the spans of ``RULES`` alone."""
     base = [r.kind for r in RULES]
     found = add_secrets(docs.select("doc_id", "text"), rules)
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *[count(r.kind) for r in rules],
+        "doc_id", *[count(r.kind) for r in rules if r.kind in base],
         F.sha2(_listed(F.filter("secrets", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
-        _listed(F.col("secrets")).alias("spans"),
+        _listed(F.col("secrets")).alias("spans"), *[count(r.kind) for r in rules if r.kind not in base],
     )
 
 
-def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = ALL_RULES, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``; texts without one stay as
     they are. Secrets that overlap become one mark."""
     text = F.col("text")
