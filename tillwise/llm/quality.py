@@ -82,12 +82,20 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def own_evidence(docs: DataFrame, classifier: list[float]) -> DataFrame:
+    """``docs`` with ``odds``, the log-odds of good quality by the text alone, in place of ``text``."""
+    bias, *weights = classifier
+    odds = sum((F.get("x", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(bias))
+    others = [c for c in docs.columns if c not in ("text", "odds", "x")]
+    return docs.select(*others, measures(F.col("text").cast("binary")).alias("x")).select(*others, odds.alias("odds"))
+
+
 def with_sites(docs: DataFrame, pages: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source, lang) with ``host`` and ``path``, those of the page that it was taken from.
+    """``docs`` with ``host`` and ``path`` of the page that each was taken from.
 
     The last number in the path of a page's url is the id of its document; the path counts up
     to its first section, the host without ``www.`` or ``m.``. Of several pages the first in
-    alphabetical order counts. For documents without a page, source and language stand in.
+    alphabetical order counts. For documents without a page, ``source`` and ``lang`` stand in.
     """
     site = F.struct(F.regexp_replace("host", r"^(www|m)\.", "").alias("host"), F.regexp_extract("path", "^/[^/]*", 0).alias("path"))
     sites = (
@@ -96,9 +104,10 @@ def with_sites(docs: DataFrame, pages: DataFrame) -> DataFrame:
         .where("_page_of IS NOT NULL").groupBy("_page_of").agg(F.min("_site").alias("_site"))
     )
     on_page = F.col("_site").isNotNull()
-    return docs.select("doc_id", "text", "source", "lang").join(sites, F.col("doc_id") == F.col("_page_of"), "left").select(
-        "doc_id", "text", F.when(on_page, F.col("_site.host")).otherwise(F.col("source")).alias("host"),
-        F.when(on_page, F.col("_site.path")).otherwise(F.col("lang")).alias("path"),
+    return docs.join(sites, docs["doc_id"] == F.col("_page_of"), "left").select(
+        *[docs[c] for c in docs.columns if c not in ("host", "path")],
+        F.when(on_page, F.col("_site.host")).otherwise(docs["source"]).alias("host"),
+        F.when(on_page, F.col("_site.path")).otherwise(docs["lang"]).alias("path"),
     )
 
 
@@ -118,17 +127,16 @@ def _prior_worth(sites: DataFrame, towards: Column, total: float) -> float:
 
 
 def score_quality(docs: DataFrame, classifier: list[float], host: str, path: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``classifier_score`` from its text alone, the
-    ``host_share`` and ``path_share`` of good documents among the others there after
-    shrinking, ``score`` from all of them (0 to 1) and ``keep`` (a score of 0.5 or more)."""
-    bias, *weights = classifier
-    x = F.col("x")
-    own = sum((F.get(x, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(bias))
-    alone = docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"), measures(F.col("text").cast("binary")).alias("x"))
-    alone = materialise(
-        alone.select("doc_id", F.struct("host", "path").alias("site"), own.alias("odds")).withColumn("p", 1 / (1 + F.exp(-F.col("odds")))),
-        "quality",
-    )
+    """``score_by_site`` of documents with their ``text``."""
+    return score_by_site(own_evidence(docs.select("doc_id", "text", host, path), classifier), host, path)
+
+
+def score_by_site(judged: DataFrame, host: str, path: str) -> DataFrame:
+    """One row per document with its ``own_evidence``: ``doc_id``, ``classifier_score`` from its
+    text alone, the ``host_share`` and ``path_share`` of good documents among the others there
+    after shrinking, ``score`` from all of them (0 to 1) and ``keep`` (a score of 0.5 or more)."""
+    site = F.struct(F.col(host).alias("host"), F.col(path).alias("path")).alias("site")
+    alone = materialise(judged.select("doc_id", site, "odds", (1 / (1 + F.exp(-F.col("odds")))).alias("p")), "quality")
     paths = materialise(alone.groupBy("site").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")), "quality-sites")
     n, good = paths.agg(F.sum("n"), F.sum("good")).first()
     total = min(0.999, max(0.001, good / n)) if n else 0.5

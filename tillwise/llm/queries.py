@@ -40,7 +40,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality from its text and from the site that it was taken from."""
     docs = read_table(spark, data_dir, "documents")
     classifier = quality.fit_classifier(docs, read_table(spark, data_dir, "labels"))
-    return quality.score_quality(quality.with_sites(docs, read_table(spark, data_dir, "pages")), classifier, host="host", path="path")
+    judged = quality.own_evidence(docs.select("doc_id", "text", "source", "lang"), classifier)
+    return quality.score_by_site(quality.with_sites(judged, read_table(spark, data_dir, "pages")), "host", "path")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
