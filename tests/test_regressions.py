@@ -5,6 +5,7 @@ All rows are made up for the test.
 
 import dataclasses
 import datetime as dt
+import os
 from decimal import Decimal
 
 from handmade import line, model, one
@@ -114,3 +115,14 @@ def test_stream_keeps_new_lines_with_an_equal_or_earlier_load_time(spark, tmp_pa
     assert streamed_quarantine(spark, paths).count() == 1
     months = {r["year_month"]: (r["lines"], r["late_lines"]) for r in streamed_monthly_revenue(spark, paths).collect()}
     assert months == {"2024-01": (3, 0), "2023-01": (1, 1)}
+
+
+def test_stream_remembers_lines_by_their_digests_alone(spark, tmp_path):
+    paths = StreamPaths(landing=f"{tmp_path}/in", output=f"{tmp_path}/out", checkpoint=f"{tmp_path}/state")
+    first, later = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
+    for rows in ([raw_row("1", loaded_at=later), raw_row("1", loaded_at=first), raw_row("2", sales="n/a")], [raw_row("1"), raw_row("2", sales="n/a"), raw_row("3")]):
+        spark.createDataFrame(rows, RAW_ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(paths.landing)
+        run_clean_stream(spark, paths)
+    assert sorted((r["src_row_id"], r["loaded_at"]) for r in streamed_clean_lines(spark, paths).collect())[0] == ("1", first)
+    assert (streamed_clean_lines(spark, paths).count(), streamed_quarantine(spark, paths).count()) == (2, 1)
+    assert not os.path.exists(f"{paths.checkpoint}/state")  # no second copy of the lines beside those in the sinks
