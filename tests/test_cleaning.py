@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import (
-    classify_order_lines, clean_lines, clean_returns, distinct_order_lines, rejected_lines, with_line_key,
+    classify_order_lines, clean_lines, clean_returns, distinct_order_lines, first_copies, line_mark, rejected_lines, repeated_marks,
+    split_repeats, with_line_key,
 )
 from tillwise.operators.profiling import dependency_violations
 from tillwise.sources.raw import RAW_ORDER_LINES_SCHEMA
@@ -118,3 +119,16 @@ def test_ids_with_more_than_one_value_of_an_attribute(spark):
     ]
     got = dependency_violations(spark.createDataFrame(rows, RAW_ORDER_LINES_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("customer_id", "customer_name", "C1", 2, "Ada Stone | ada Stone")]
+
+
+def test_only_lines_with_copies_are_compared(spark, tmp_path):
+    rows = [raw_row("1"), raw_row("2", region=None), raw_row("2", region=None, source_file="again.csv", loaded_at=T1), raw_row("2", region=""), raw_row(None, loaded_at=T1), raw_row(None)]
+    raw = spark.createDataFrame(rows, RAW_ORDER_LINES_SCHEMA)
+    repeated_marks(raw.select(line_mark())).write.parquet(f"{tmp_path}/repeats")
+    repeated = spark.read.parquet(f"{tmp_path}/repeats")
+    single, several = split_repeats(raw.select("*", line_mark()), repeated)
+    assert (single.count(), several.count()) == (2, 4)
+    for reduce in (distinct_order_lines, first_copies):
+        assert sorted(reduce(raw, repeated).collect(), key=str) == sorted(reduce(raw).collect(), key=str)
+    assert distinct_order_lines(raw, repeated).count() == 4
+    assert {r["loaded_at"] for r in first_copies(raw, repeated).collect()} == {T0}
