@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import classify_order_lines
-from tillwise.plans import jobs
+from tillwise.plans import build, jobs
 from tillwise.plans.build import StarSchema, star_schema
 from tillwise.plans.monthly import MonthlyStore
 from tillwise.plans.user_copies import write_user_extracts
@@ -98,3 +98,14 @@ def test_checks_and_rebuilds_follow_the_calendar_and_the_extracts(spark, data_ro
     spark.range(1).selectExpr("'x' AS order_id", "'Yes' AS return_status").write.mode("overwrite").parquet(f"{tmp_path}/returns_clean")
     assert StarSchema(spark, raw, str(tmp_path), version="1").returns_clean.count() == 1
     assert StarSchema(spark, raw, str(tmp_path), version="1", rebuild=True).returns_clean.count() > 1
+
+
+def test_tables_partitioned_by_year_are_written_in_small_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "PIECE_BYTES", 40_000)
+    schema, split = StarSchema(spark, None, str(tmp_path)), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    texts = spark.range(0, 20_000, 1, 1).selectExpr("id", "sha2(string(id), 256) AS text", "IF(id < 10000, 2023, 2024) AS year")
+    whole = schema._stored("whole", lambda: texts)
+    by_year = schema._stored("by_year", lambda: whole, partition_by="year")
+    assert sorted(by_year.select(*texts.columns).collect()) == sorted(texts.collect())
+    assert len(by_year.inputFiles()) > 5  # one task would have sorted all rows and left one file a year
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
