@@ -109,3 +109,10 @@ def test_tables_partitioned_by_year_are_written_in_small_pieces(spark, tmp_path,
     assert sorted(by_year.select(*texts.columns).collect()) == sorted(texts.collect())
     assert len(by_year.inputFiles()) > 5  # one task would have sorted all rows and left one file a year
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_sorted_lines_are_stored_once_and_not_checkpointed(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    schema = StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path))
+    n = schema.parsed.count()
+    assert schema.orders_clean.agg(F.min("order_line_key"), F.max("order_line_key"), F.countDistinct("order_line_key")).first()[:] == (1, n, n)
