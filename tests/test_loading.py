@@ -111,6 +111,17 @@ def test_tables_partitioned_by_year_are_written_in_small_pieces(spark, tmp_path,
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
 
 
+def test_only_repeated_lines_are_compared_when_a_month_is_loaded(spark, tmp_path):
+    line = dict.fromkeys(ORDER_BUSINESS_COLUMNS) | {"customer_id": "c", "product_id": "p", "order_date": "1/2/2024", "quantity": "1", "sales": "5", "discount": "0"}
+    sent = [("A", 1), ("A", 2), ("B", 1), ("B", 1), ("C", 2), ("D", 2)]
+    rows = [(*(line | {"order_id": order}).values(), f"extract-{month}", dt.datetime(2024, month, 3)) for order, month in sent]
+    store = MonthlyStore(spark, str(tmp_path))
+    log = store.load(spark.createDataFrame(rows, RAW_SCHEMAS["raw_order_lines"]))
+    assert sorted((r["load_month"], r["rows_repeated"], r["lines_added"]) for r in log.collect()) == [("2024-01", 1, 2), ("2024-02", 1, 2)]
+    assert [r[0] for r in store.read("lines").orderBy("order_line_key").select("order_id").collect()] == ["A", "B", "C", "D"]
+    assert store.read("repeats").count() == 2
+
+
 def test_sorted_lines_are_stored_once_and_not_checkpointed(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
     schema = StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path))
