@@ -127,3 +127,14 @@ def test_sorted_lines_are_stored_once_and_not_checkpointed(spark, data_root, tmp
     schema = StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path))
     n = schema.parsed.count()
     assert schema.orders_clean.agg(F.min("order_line_key"), F.max("order_line_key"), F.countDistinct("order_line_key")).first()[:] == (1, n, n)
+
+
+def test_writing_by_year_sorts_no_rows(spark, tmp_path):
+    spark.sql(f"CREATE TABLE lines_by_year (id BIGINT, year INT) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/lines'")
+    insert = "EXPLAIN INSERT INTO lines_by_year SELECT id, CAST(2020 + id % 4 AS INT) FROM range(100)"
+    try:
+        with build.unsorted_writes(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+        assert "Sort" in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("DROP TABLE lines_by_year")
