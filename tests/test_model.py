@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import validation
 from tillwise.operators.cleaning import distinct_order_lines
+from tillwise.plans import build
 from tillwise.plans.build import StarSchema
 from tillwise.sources.raw import RAW_SCHEMAS, RawTables, files_version
 
@@ -103,3 +104,12 @@ def test_staging_sorts_no_lines(spark, data_root, capsys):
     distinct_order_lines(RawTables.load(spark, f"{data_root}/sf0.001").order_lines).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_lines_are_numbered_in_parts_of_bounded_size(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "LINES_SORTED_AT_ONCE", 100)
+    schema = StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path))
+    n = schema.orders_clean.count()
+    parts = schema._stored("lines_in_order", lambda: None).groupBy(F.input_file_name()).count()
+    assert parts.count() > n // 200 and parts.agg(F.max("count")).first()[0] < 400
+    assert schema.orders_clean.agg(F.max("order_line_key"), F.countDistinct("order_line_key")).first()[:] == (n, n)
