@@ -7,6 +7,7 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.operators import model as mdl
 from tillwise.operators import validation
 from tillwise.operators.cleaning import distinct_order_lines
 from tillwise.plans import build
@@ -106,6 +107,12 @@ def test_staging_sorts_no_lines(spark, data_root, capsys):
     assert "HashAggregate" in plan and "Sort" not in plan
 
 
+def test_customers_are_joined_when_places_are_keys(built, capsys):
+    mdl.fact_order_line(built.orders_clean, built.dim_customer, built.dim_product, built.dim_geography, built.returns_clean).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]  # the last join comes first
+    assert ["customer_id" in joins[1], "city" in joins[2], "product_id" in joins[3]] == [True] * 3
+
+
 def test_lines_are_numbered_in_parts_of_bounded_size(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(build, "LINES_SORTED_AT_ONCE", 100)
     schema = StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path))
