@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import classify_order_lines
-from tillwise.plans import build, jobs
+from tillwise.plans import build, jobs, user_copies
 from tillwise.plans.build import StarSchema, star_schema
 from tillwise.plans.monthly import MonthlyStore
 from tillwise.plans.user_copies import write_user_extracts
@@ -138,3 +138,11 @@ def test_writing_by_year_sorts_no_rows(spark, tmp_path):
         assert "Sort" in spark.sql(insert).first()[0]
     finally:
         spark.sql("DROP TABLE lines_by_year")
+
+
+def test_user_copies_are_written_without_sorting(spark, data_root, tmp_path, monkeypatch):
+    unsorted, entered = build.unsorted_writes, []
+    monkeypatch.setattr(user_copies, "unsorted_writes", lambda session: entered.append(session) or unsorted(session), raising=False)
+    users = spark.createDataFrame([("all", "r", None, True)], "user_name string, role_name string, region string, sees_customer_names boolean")
+    copies = write_user_extracts(star_schema(spark, f"{data_root}/odd"), users, str(tmp_path))
+    assert len(entered) == len(copies) == 4

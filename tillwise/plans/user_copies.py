@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.measures import NO_REGION, visible_regions, with_region
-from .build import StarSchema
+from .build import PIECE_BYTES, StarSchema, unsorted_writes
 
 LINE_COLUMNS = [
     "user_name", "order_line_key", "order_id", "date_key", "region", "customer_id", "customer_name", "product_id",
@@ -44,6 +44,7 @@ def write_user_extracts(schema: StarSchema, user_regions: DataFrame, folder: str
     }
     stored = {}
     for table, rows in tables.items():
-        rows.write.partitionBy("user_name").parquet(f"{folder}/{table}")
+        with unsorted_writes(schema.spark):
+            rows.write.option("parquet.block.size", PIECE_BYTES // 2).partitionBy("user_name").parquet(f"{folder}/{table}")
         stored[table] = schema.spark.read.schema(rows.schema).parquet(f"{folder}/{table}").select(*rows.columns)
     return stored
