@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.operators import model as mdl
 from tillwise.operators import validation
 from tillwise.operators.cleaning import distinct_order_lines
+from tillwise.operators.measures import evaluate
 from tillwise.plans import build
+from tillwise.plans.analysis import analysis_model
 from tillwise.plans.build import StarSchema
 from tillwise.sources.raw import RAW_SCHEMAS, RawTables, files_version
 
@@ -107,6 +109,21 @@ def test_staging_sorts_no_lines(spark, data_root, capsys):
     assert "HashAggregate" in plan and "Sort" not in plan
 
 
+def test_distinct_counts_keep_no_sums_per_order(built, capsys):
+    model = analysis_model(built)
+    counted = ["Revenue", "Profit", "Orders", "Returned Orders", "Customers"]
+    for totals in (
+        validation.control_totals(built.fact_order_line, built.fact_return), validation.gate_values(built),
+        validation.reconcile_model(built), evaluate(model, counted, ["region"], subtotals=True),
+    ):
+        totals.explain()
+        assert "gid#" not in capsys.readouterr().out  # groups of columns counted beside sums
+    got = evaluate(model, counted).first()
+    lines = model.dated()
+    expected = lines.agg(F.countDistinct("order_id"), F.countDistinct(F.when(F.col("is_returned"), F.col("order_id"))), F.countDistinct("customer_id"))
+    assert got[2:] == expected.first()[:]
+
+
 def test_customers_are_joined_when_places_are_keys(built, capsys):
     mdl.fact_order_line(built.orders_clean, built.dim_customer, built.dim_product, built.dim_geography, built.returns_clean).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]  # the last join comes first

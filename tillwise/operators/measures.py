@@ -30,6 +30,10 @@ GEOGRAPHY_KEYS = {"country", "region", "state", "city", "postal_code"}
 DATE_KEYS = {"year", "year_month", "month_no", "order_date"}
 
 
+# Base measures that count each order or customer of a cell once, and the column that names it.
+COUNTED = {"Orders": "order_id", "Returned Orders": "order_id", "Customers": "customer_id"}
+
+
 # Line-level base aggregates behind the additive and ratio measures.
 def _base_aggs() -> dict[str, Column]:
     ret = F.col("is_returned")
@@ -41,11 +45,8 @@ def _base_aggs() -> dict[str, Column]:
         "Discount Value": F.sum("discount_value"),
         "Gross List Value": F.sum("gross_list_value"),
         "Order Lines": F.count(F.lit(1)),
-        "Orders": F.countDistinct("order_id"),
-        "Customers": F.countDistinct("customer_id"),
         "_avg_discount": F.avg("discount"),
         "_glv_with_dv": F.sum(F.when(F.col("discount_value").isNotNull(), F.col("gross_list_value"))),
-        "Returned Orders": F.countDistinct(F.when(ret, F.col("order_id"))),
         "Returned Revenue": sum_if(ret, F.col("sales")),
         "Returned Profit": sum_if(ret, F.col("profit")),
         "Revenue at 30%+ Discount": sum_if(d >= dec(0.30), F.col("sales")),
@@ -260,7 +261,14 @@ def evaluate(
     lines = _prepare(m)
     cur = cells.of(lines)
     base = _base_aggs()
-    g = cur.groupBy(*keys).agg(*[base[k].alias(k) for k in _needed_base(measures)])
+    needed = _needed_base(measures)
+    g = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"), *[base[k].alias(k) for k in needed if k not in COUNTED])
+    # Beside sums, a distinct count would keep a copy of every sum for each order in the memory of each task.
+    for ident in dict.fromkeys(COUNTED[k] for k in needed if k in COUNTED):
+        members = cur.groupBy(*keys, F.col(ident).alias("_id")).agg(F.bool_or("is_returned").alias("_returned"))
+        counted = lambda k: F.when(F.col("_returned"), F.col("_id")) if k == "Returned Orders" else F.col("_id")
+        counts = members.groupBy(*keys).agg(*[F.count(counted(k)).alias(k) for k in needed if COUNTED.get(k) == ident])
+        g = join_null_safe(g, counts, keys)
     g = g.select("*", *[v.alias(k) for k, v in _derived().items() if k in asked])
     if asked & set(RECOVERY):
         c = dec(cap)
