@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from handmade import line, model, one
-from tillwise.operators import products, regions, validation, whatif
+from tillwise.operators import measures, products, regions, validation, whatif
 from tillwise.operators.measures import evaluate
 from tillwise.plans.analysis import analysis_model
 from tillwise.plans.build import star_schema
@@ -114,3 +114,20 @@ def test_measures_reproduce_the_gate_values(spark, data_root):
     assert one(evaluate(m, ["Revenue"], filters={"region": ["West"]}))["Revenue"] == pytest.approx(float(gates["revenue_west"]))
     assert one(evaluate(m, ["Revenue"], filters={"category": ["Furniture"]}))["Revenue"] == pytest.approx(float(gates["revenue_furniture"]))
     assert len(gates) == 28 and gates["aov_per_line"] != gates["aov"]
+
+
+def test_orders_of_a_product_are_shuffled_once_for_all_sections(spark, capsys, monkeypatch):
+    monkeypatch.setattr(measures, "LINES_COUNTED_AT_ONCE", 1)
+    m = model(spark, [
+        line("A", "c1", 10, 0, 1), line("A", "c1", 20, "0.2", 1), line("A", "c1", 30, "0.2", 1, date=day(4, 1)),
+        line("B", "c2", 40, 0, 1), line("B", "c2", 5, 0, 1, date=day(1, 1, 2019)),
+    ], returned_ids=["A"])
+    detail = measures.product_detail(m)
+    detail.explain()
+    by_order = [x for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in x and "order_id" in x and "product_name" in x]
+    assert len(by_order) == 1 and "section" not in by_order[0]
+    got = values(detail, "section", "label")
+    assert {k: (v["revenue"], v["orders"], v["return_rate"]) for k, v in got.items()} == {
+        ("total", None): (95, 2, 0.5), ("discount_band", "0.00"): (55, 2, 0.5), ("discount_band", "0.20"): (40, 1, 1),
+        ("month", "2024-03"): (66, 2, 0.5), ("month", "2024-04"): (24, 1, 1),
+    }

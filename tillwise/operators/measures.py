@@ -30,6 +30,10 @@ GEOGRAPHY_KEYS = {"country", "region", "state", "city", "postal_code"}
 DATE_KEYS = {"year", "year_month", "month_no", "order_date"}
 
 
+# A task tells apart the orders of about so many lines, however many there are.
+LINES_COUNTED_AT_ONCE = 250_000
+
+
 # Base measures that count each order or customer of a cell once, and the column that names it.
 COUNTED = {"Orders": "order_id", "Returned Orders": "order_id", "Customers": "customer_id"}
 
@@ -415,9 +419,10 @@ def time_intelligence_by_month(m: StarModel) -> DataFrame:
 def product_detail(m: StarModel) -> DataFrame:
     """The drill-through page of every product name: its total, months and discount bands.
 
-    Lines roll up to orders first, so one pass gives money and order counts for all three
-    sections. Ranks compare the names of the same section and label. Running revenue is
-    worked out over the months that a product sold in, without filling the others.
+    Money is summed where the lines are. Only what tells the orders of a product apart is
+    shuffled, once for all three sections. Ranks compare the names of the same section and
+    label. Running revenue is worked out over the months that a product sold in, without
+    filling the others.
     """
     in_months = F.array(F.struct(F.lit("month").alias("section"), F.col("year_month").alias("label")))
     always = F.array(
@@ -426,17 +431,19 @@ def product_detail(m: StarModel) -> DataFrame:
     )
     sections = F.when(F.col("in_calendar"), F.concat(always, in_months)).otherwise(always)
     keys = ["product_name", "section", "label"]
-    rows = m.lines.withColumn("_s", F.explode(sections)).select("product_name", "_s.*", "order_id", "order_date", "sales", "profit", "is_returned")
-    per_day = rows.groupBy(*keys, "order_id", "order_date").agg(
-        F.sum("sales").alias("rev"), F.sum("profit").alias("pro"), F.max("is_returned").alias("returned")
+    in_sections = lambda lines, *columns: lines.withColumn("_s", F.explode(sections)).select("product_name", "_s.*", *columns)
+    sums = in_sections(m.lines, "sales", "profit").groupBy(*keys).agg(
+        F.coalesce(F.sum("sales"), F.lit(0).cast("decimal(24,4)")).alias("rev"), F.sum("profit").alias("pro")
     )
-    per_order = per_day.groupBy(*keys, "order_id").agg(F.sum("rev").alias("rev"), F.sum("pro").alias("pro"), F.max("returned").alias("returned"))
-    zero = F.lit(0).cast("decimal(24,4)")
-    cells = per_order.groupBy(*keys).agg(
-        F.coalesce(F.sum("rev"), zero).cast("decimal(24,4)").alias("rev"), F.sum("pro").alias("pro"), F.count("order_id").alias("orders"), count_if(F.col("returned")).alias("returned")
+    # All lines of a product's order are in one part, so its sections are told apart without another shuffle.
+    together = m.lines.select("product_name", "order_id", "discount", "in_calendar", "year_month", "is_returned").repartition(
+        m.lines.count() // LINES_COUNTED_AT_ONCE + 1, "product_name", "order_id"
     )
-    days = per_day.where("section = 'month'").groupBy(*keys).agg(F.countDistinct("order_date").alias("days"))
-    ranked = rank_within(cells, ["section", "label"], "rev", "revenue_rank", "held", "all")
+    per_order = in_sections(together, "order_id", "is_returned").groupBy(*keys, "order_id").agg(F.max("is_returned").alias("returned"))
+    orders = per_order.groupBy(*keys).agg(F.count("order_id").alias("orders"), count_if(F.col("returned")).alias("returned"))
+    days = m.dated().select("product_name", F.lit("month").alias("section"), F.col("year_month").alias("label"), "order_date").distinct()
+    days = days.groupBy(*keys).agg(F.count("order_date").alias("days"))
+    ranked = join_null_safe(rank_within(sums, ["section", "label"], "rev", "revenue_rank", "held", "all"), orders, keys)
     month = F.to_date(F.when(F.col("section") == "month", F.concat("label", F.lit("-01"))))
     j = join_null_safe(ranked, days, keys).withColumns({"mi": month_number(month), "year": F.year(month)})
     trend = Window.partitionBy("product_name", "section").orderBy("mi")
