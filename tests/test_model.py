@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import model as mdl
 from tillwise.operators import validation
-from tillwise.operators.cleaning import distinct_order_lines
+from tillwise.operators.cleaning import classify_order_lines, clean_lines, distinct_order_lines
 from tillwise.operators.measures import evaluate
 from tillwise.plans import build
 from tillwise.plans.analysis import analysis_model
@@ -137,3 +137,11 @@ def test_lines_are_numbered_in_parts_of_bounded_size(spark, data_root, tmp_path,
     parts = schema._stored("lines_in_order", lambda: None).groupBy(F.input_file_name()).count()
     assert parts.count() > n // 200 and parts.agg(F.max("count")).first()[0] < 400
     assert schema.orders_clean.agg(F.max("order_line_key"), F.countDistinct("order_line_key")).first()[:] == (n, n)
+
+
+def test_lines_are_parsed_once_for_their_staged_and_their_clean_form(spark, data_root, tmp_path):
+    schema = StarSchema(spark, RawTables.load(spark, f"{data_root}/sf0.001"), str(tmp_path))
+    assert set(schema.parsed.inputFiles()) == set(schema.staged.inputFiles())
+    again = clean_lines(classify_order_lines(schema.staged.drop("reject_reason")))
+    assert schema.parsed.columns == again.columns and schema.parsed.count() == again.count() > 0
+    assert schema.parsed.exceptAll(again).count() == 0
